@@ -17,28 +17,37 @@ def win_flag(wl: str = "WL") -> Column:
     return F.when(F.col(wl) == F.lit("W"), F.lit(1)).otherwise(F.lit(0)).cast("int")
 
 
-def home_flag(matchup: str = "MATCHUP") -> Column:
+def home_flag(matchup: str = "MATCHUP", result: str | None = "WL") -> Column:
     """1 when the matchup text contains 'vs' followed by any one character.
 
     The match is a case-sensitive regular expression, so 'A vs. B' and 'A vs B'
-    are home rows while 'A VS. B' and 'B @ A' are not. A null matchup fails the
-    job instead of guessing a side.
+    are home rows while 'A VS. B' and 'B @ A' are not. A null matchup on a row
+    that has a result (``result`` not null) fails the job instead of guessing a
+    side; rows without a result get null. The guard is part of the expression,
+    so the check stays correct wherever the optimizer evaluates it, for
+    instance inside a pushed-down filter that runs before the result filter.
     """
     m = F.col(matchup)
+    kept = F.lit(True) if result is None else F.col(result).isNotNull()
     return (
-        F.when(m.isNull(), F.raise_error(F.lit("MATCHUP is null on a kept team-game row")))
+        F.when(m.isNull() & kept, F.raise_error(F.lit("MATCHUP is null on a kept team-game row")))
         .otherwise(m.rlike("vs.").cast("int"))
         .cast("int")
     )
 
 
-def strict_date(text: str = "GAME_DATE", fmt: str = "yyyy-MM-dd") -> Column:
-    """Parse date text; text that is not a valid date fails the job rather than giving null."""
+def strict_date(text: str = "GAME_DATE", fmt: str = "yyyy-MM-dd", result: str | None = None) -> Column:
+    """Parse date text; text that is not a valid date fails the job rather than giving null.
+
+    With ``result`` set, only rows where that column is not null can fail;
+    others get null (the same guard as in ``home_flag``).
+    """
     c = F.col(text)
     parsed = F.try_to_timestamp(c, F.lit(fmt)).cast("date")
-    return F.when(c.isNull(), F.lit(None).cast("date")).otherwise(
-        F.coalesce(parsed, F.raise_error(F.concat(F.lit("invalid date text: "), c)).cast("date"))
-    )
+    bad = c.isNotNull() & parsed.isNull()
+    if result is not None:
+        bad = bad & F.col(result).isNotNull()
+    return F.when(bad, F.raise_error(F.concat(F.lit("invalid date text: "), c)).cast("date")).otherwise(parsed)
 
 
 def nan_to_null(name: str) -> Column:

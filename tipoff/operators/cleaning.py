@@ -35,7 +35,7 @@ def completed_games(df: DataFrame) -> DataFrame:
 
 def with_flags(df: DataFrame) -> DataFrame:
     """Parse the date, add the win and home flags and turn NaN doubles into nulls."""
-    out = df.withColumn("GAME_DATE", strict_date("GAME_DATE"))
+    out = df.withColumn("GAME_DATE", strict_date("GAME_DATE", result="WL"))
     out = out.withColumn("WIN", win_flag("WL")).withColumn("HOME", home_flag("MATCHUP"))
     for name, dtype in out.dtypes:
         if dtype == "double":

@@ -179,8 +179,16 @@ def late_fetches(spark: SparkSession, data_dir: str, late_after_days: int = 7) -
     )
 
 
-def approx_distinct_games(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct game ids per competition and season (HyperLogLog++, exact for small groups)."""
+def approx_distinct_games(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct game ids per competition and season extract.
+
+    Uses mergeable HLL sketches (Apache DataSketches): each partition builds a
+    bounded sketch of 2**lg_k registers per group and the shuffle only moves
+    sketches. Small groups are counted exactly (the sketch keeps the hashes
+    themselves until it fills); large ones have a relative standard error of
+    about 1.04 / sqrt(2**lg_k), under 1% by default.
+    """
+    est = F.hll_sketch_estimate(F.hll_sketch_agg("GAME_ID", lg_k))
     return tables.game_log(spark, data_dir).groupBy("LEAGUE_ID", "SEASON").agg(
-        F.approx_count_distinct("GAME_ID", rsd).cast("double").alias("APPROX_GAMES")
+        est.cast("double").alias("APPROX_GAMES")
     )
