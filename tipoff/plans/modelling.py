@@ -235,3 +235,58 @@ def season_backtest(spark: SparkSession, data_dir: str, years=BACKTEST_YEARS,
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def scheduled_sides(schedule: DataFrame, teams: DataFrame, day) -> DataFrame:
+    """Two result-less log rows per scheduled game, home side first, dated on ``day``."""
+    codes = teams.select("TEAM_ID", F.col("TEAM_ABBREVIATION").alias("_code"))
+    games = schedule.where(F.col("HOME_TEAM_ID").isNotNull() & F.col("VISITOR_TEAM_ID").isNotNull())
+    sides = games.select(
+        "GAME_ID",
+        F.explode(F.array(
+            F.struct(F.col("HOME_TEAM_ID").alias("TEAM_ID"), F.lit(1).alias("HOME")),
+            F.struct(F.col("VISITOR_TEAM_ID").alias("TEAM_ID"), F.lit(0).alias("HOME")),
+        )).alias("_s"),
+    ).select("GAME_ID", "_s.TEAM_ID", "_s.HOME")
+    return sides.join(codes, "TEAM_ID", "left").select(
+        "GAME_ID", F.to_date(F.lit(str(day))).alias("GAME_DATE"), "TEAM_ID",
+        F.coalesce("_code", F.col("TEAM_ID").cast("string")).alias("TEAM_ABBREVIATION"),
+        F.lit(None).cast("long").alias("PTS"), F.lit(None).cast("double").alias("PLUS_MINUS"),
+        F.lit(None).cast("int").alias("WIN"), F.col("HOME").cast("int").alias("HOME"),
+    )
+
+
+def score_day_schedule(spark: SparkSession, data_dir: str, day: str = "2024-01-15",
+                       settings: TreeSettings = TreeSettings()) -> DataFrame:
+    """Home-win probability for each game on one day's main-league schedule.
+
+    Each side's features come from its games before that day only: the day's
+    games are appended to the earlier history as rows without a result, so
+    the same form, opponent and rest steps that build the training table build
+    their features. The model is fitted on the complete matchups played
+    before the day. Games whose sides lack history (a debut) get no row.
+    """
+    from tipoff.operators import features as feat, matchups as mu
+    from tipoff.plans.collect import clean_frame
+    from tipoff.plans.quality import schedule_frame
+    from tipoff.session import stage
+    from tipoff.sources import tables
+
+    start = F.to_date(F.lit(str(day)))
+    schedule = stage(schedule_frame(tables.scoreboard(spark, data_dir), day), spark, "day_schedule")
+    cols = ["GAME_ID", "GAME_DATE", "TEAM_ID", "TEAM_ABBREVIATION", "PTS", "PLUS_MINUS", "WIN", "HOME"]
+    history = clean_frame(spark, data_dir).where(F.col("GAME_DATE") < start).select(*cols)
+    log_rows = stage(history.unionByName(scheduled_sides(schedule, tables.teams(spark, data_dir), day)),
+                     spark, "day_log")
+    sides = stage(feat.team_features(log_rows), spark, "day_features")
+    rows = mu.matchup_rows(sides).where(F.col("GAME_DATE") == start).na.drop(subset=FEATURES)
+    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), _stamp(data_dir), f"before {day}", "real", settings)
+    model = _models.get(key)
+    if model is None:
+        train = matchup_table(spark, data_dir).where(F.col("GAME_DATE") < start)
+        model = winmodel.fit(train, FEATURES, "HOME_WIN", settings)
+        _models[key] = model
+    scored = winmodel.score(model, rows, p="P_HOME")
+    return scored.join(schedule, "GAME_ID", "inner").select(
+        "GAME_ID", "GAME_DATE", "HOME_TEAM_ID", "VISITOR_TEAM_ID", "HOME_TEAM", "AWAY_TEAM", "P_HOME", "PREDICTION"
+    )
