@@ -210,3 +210,33 @@ def back_to_back_win_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.groupBy("HOME_BACK_TO_BACK", "AWAY_BACK_TO_BACK").agg(
         F.count(F.lit(1)).alias("GAMES"), F.avg(F.col("HOME_WIN").cast("double")).alias("HOME_WIN_RATE")
     )
+
+
+def stage_counts(spark: SparkSession, data_dir: str, cut: str = config.DEFAULT_CUT) -> DataFrame:
+    """Rows left after each stage of collection, feature building and splitting.
+
+    Each stage is written once and counted from its table, so the whole
+    pipeline runs a single time; the counts are eight one-row aggregates.
+    """
+    from tipoff.operators import cleaning
+    from tipoff.plans.collect import union_seasons
+
+    stacked = union_seasons(spark, data_dir)
+    dedup = stage(cleaning.first_copies(stacked), spark, "dedup")
+    clean = stage(cleaning.project_available(cleaning.with_flags(cleaning.completed_games(dedup))), spark, "clean")
+    paired = stage(feat.opponent_strength(stage(feat.team_form(clean), spark, "form")), spark, "paired")
+    side = config.side_features(config.DEFAULT_WINDOWS)
+    tf = stage(feat.rest_features(paired).select(*feat.TEAM_FEATURE_COLUMNS, *side), spark, "team_features")
+    pairs = stage(mu.matchup_rows(tf), spark, "pairs")
+    complete = mu.complete_matchups(pairs)
+    day = F.to_date(F.lit(cut))
+    parts = [
+        ("stacked", stacked), ("deduplicated", dedup), ("clean", clean), ("with_opponent", paired),
+        ("paired", pairs), ("complete", complete),
+        ("train", complete.where(F.col("GAME_DATE") < day)), ("test", complete.where(F.col("GAME_DATE") >= day)),
+    ]
+    out = None
+    for name, df in parts:
+        row = df.agg(F.count(F.lit(1)).alias("ROWS")).select(F.lit(name).alias("STAGE"), "ROWS")
+        out = row if out is None else out.unionByName(row)
+    return out

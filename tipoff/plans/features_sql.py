@@ -6,7 +6,7 @@ plans of ``tipoff.operators`` by another route.
 """
 
 from tipoff import config
-from tipoff.plans.collect_sql import CLEAN_GAME_LOG_SQL
+from tipoff.plans.collect_sql import CLEAN_GAME_LOG_SQL, DEDUP_TEAM_GAMES_SQL, UNION_SEASONS_SQL
 
 
 def _form_sql(windows) -> str:
@@ -144,3 +144,14 @@ BACK_TO_BACK_WIN_RATE_SQL = f"""
 SELECT HOME_BACK_TO_BACK, AWAY_BACK_TO_BACK, count(*) AS GAMES, avg(HOME_WIN) AS HOME_WIN_RATE
 FROM ({BUILD_MATCHUPS_SQL}) GROUP BY 1, 2
 """
+
+STAGE_COUNTS_SQL = f"""
+SELECT 'stacked' AS STAGE, (SELECT count(*) FROM ({UNION_SEASONS_SQL})) AS ROWS
+UNION ALL SELECT 'deduplicated', (SELECT count(*) FROM ({DEDUP_TEAM_GAMES_SQL}))
+UNION ALL SELECT 'clean', (SELECT count(*) FROM ({CLEAN_GAME_LOG_SQL}))
+UNION ALL SELECT 'with_opponent', (SELECT count(*) FROM ({_PAIRED_SQL}))
+UNION ALL SELECT 'paired', (SELECT count(*) FROM ({MATCHUP_ROWS_SQL}))
+UNION ALL SELECT 'complete', (SELECT count(*) FROM ({BUILD_MATCHUPS_SQL}))
+UNION ALL SELECT 'train', (SELECT count(*) FROM ({BUILD_MATCHUPS_SQL}) WHERE GAME_DATE < DATE '{config.DEFAULT_CUT}')
+UNION ALL SELECT 'test', (SELECT count(*) FROM ({BUILD_MATCHUPS_SQL}) WHERE GAME_DATE >= DATE '{config.DEFAULT_CUT}')
+"""
