@@ -18,18 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """Root folder for checkpoints and written tables of this session."""
     sc = spark.sparkContext
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        getter = getattr(sc, "getCheckpointDir", None)
-        path = getter() if getter else None
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
         if not sc.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder that every executor can reach"
             )
-        path = tempfile.mkdtemp(prefix="tipoff-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    if hasattr(sc, "getCheckpointDir") and sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tipoff-"))
+        path = sc.getCheckpointDir()
+    elif sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
     return path.rstrip("/")
 
