@@ -2,6 +2,7 @@
 
 import os
 
+import duckdb
 import pytest
 
 import oracle
@@ -62,26 +63,57 @@ def test_job_matches_sql(spark, sf0001, job, sql):
     assert ok, msg
 
 
-# The dirty copy has nulls, repeated rows and repeated keys; the feature
-# pipeline must agree with the plain SQL there too.
+# The dirty copy has nulls, repeated rows and repeated keys. Jobs that do not
+# need the home flag must agree with the plain SQL there.
 DIRTY = [
-    (collect.clean_game_log, collect_sql.CLEAN_GAME_LOG_SQL),
+    (collect.dedup_team_games, collect_sql.DEDUP_TEAM_GAMES_SQL),
     (collect.lost_team_games, collect_sql.LOST_TEAM_GAMES_SQL),
-    (features.team_features, features_sql.TEAM_FEATURES_SQL),
-    (features.matchup_rows, features_sql.MATCHUP_ROWS_SQL),
+    (collect.log_profile, collect_sql.LOG_PROFILE_SQL),
     (quality.inconsistent_games, quality_sql.INCONSISTENT_GAMES_SQL),
-    (forecasting.forecast_auc, forecasting_sql.FORECAST_AUC_SQL),
+    (quality.unplayed_scheduled_games, quality_sql.UNPLAYED_SCHEDULED_GAMES_SQL),
 ]
 
 
 @pytest.mark.parametrize("job,sql", DIRTY, ids=[c[0].__name__ for c in DIRTY])
 def test_job_matches_sql_on_dirty_copy(spark, data_root, job, sql):
     folder = os.path.join(data_root, "odd")
-    try:
-        ok, msg = oracle.compare(job(spark, folder), sql, folder)
-    except Exception as e:
-        # A null matchup on a kept row must stop the job; the SQL would silently
-        # give a null flag there instead.
-        assert "MATCHUP is null" in str(e)
-        return
+    ok, msg = oracle.compare(job(spark, folder), sql, folder)
+    assert ok, msg
+
+
+# The dirty copy also has kept rows without matchup text; the clean log must
+# stop there instead of guessing the home side.
+@pytest.mark.parametrize("job", [collect.clean_game_log, features.team_features],
+                         ids=["clean_game_log", "team_features"])
+def test_null_matchup_on_kept_row_fails(spark, data_root, job):
+    with pytest.raises(Exception, match="MATCHUP is null"):
+        job(spark, os.path.join(data_root, "odd")).collect()
+
+
+@pytest.fixture(scope="module")
+def dirty_with_matchups(data_root, tmp_path_factory):
+    """The dirty copy without the rows that lack matchup text, built for the test."""
+    src = os.path.join(data_root, "odd")
+    out = tmp_path_factory.mktemp("dirty_with_matchups")
+    con = duckdb.connect()
+    for t in oracle.TABLES:
+        path = os.path.join(src, f"{t}.parquet")
+        where = " WHERE MATCHUP IS NOT NULL" if t == "game_log" else ""
+        con.execute(f"COPY (SELECT * FROM read_parquet('{path}'){where}) "
+                    f"TO '{out / (t + '.parquet')}' (FORMAT parquet)")
+    return str(out)
+
+
+DIRTY_FEATURES = [
+    (collect.clean_game_log, collect_sql.CLEAN_GAME_LOG_SQL),
+    (features.team_features, features_sql.TEAM_FEATURES_SQL),
+    (features.matchup_rows, features_sql.MATCHUP_ROWS_SQL),
+    (features.build_matchups, features_sql.BUILD_MATCHUPS_SQL),
+    (forecasting.forecast_auc, forecasting_sql.FORECAST_AUC_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", DIRTY_FEATURES, ids=[c[0].__name__ for c in DIRTY_FEATURES])
+def test_features_match_sql_on_dirty_rows(spark, dirty_with_matchups, job, sql):
+    ok, msg = oracle.compare(job(spark, dirty_with_matchups), sql, dirty_with_matchups)
     assert ok, msg
