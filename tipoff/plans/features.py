@@ -158,8 +158,12 @@ def latest_matchups(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame
 
 
 def feature_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model features found in the matchup columns, with their 1-based position."""
-    cols = matchups_frame(spark, data_dir).columns
+    """The model features found in the matchup columns, with their 1-based position.
+
+    The columns come from analysing the lazy matchup plan, so no feature stage
+    runs and no table is written just to learn their names.
+    """
+    cols = mu.complete_matchups(mu.matchup_rows(feat.team_features(clean_frame(spark, data_dir)))).columns
     names = [c for c in cols if c.startswith(("HOME_", "AWAY_")) and c not in ("HOME_TEAM", "AWAY_TEAM", "HOME_WIN")]
     rows = [(i + 1, n) for i, n in enumerate(names)]
     return spark.createDataFrame(rows, "POSITION int, FEATURE string")
