@@ -200,37 +200,54 @@ def save_and_reload_model(spark: SparkSession, data_dir: str, cut: str = config.
 
 BACKTEST_YEARS = (2020, 2021, 2022, 2023, 2024)
 
+# Test seasons whose models are fitted at the same time, as Spark ML's
+# CrossValidator does with its parallelism setting. Each boosting round is a
+# chain of small jobs, so concurrent fits fill cores that one fit leaves idle.
+BACKTEST_PARALLELISM = 5
+
+
+def _backtest_season(spark: SparkSession, data_dir: str, matchups: DataFrame, year: int,
+                     settings: TreeSettings) -> DataFrame:
+    """Counts and hold-out figures of one walk-forward season (figures null without data)."""
+    start, end = dt.date(year, 10, 1), dt.date(year + 1, 10, 1)
+    before = F.col("GAME_DATE") < F.lit(start)
+    within = (F.col("GAME_DATE") >= F.lit(start)) & (F.col("GAME_DATE") < F.lit(end))
+    counts = matchups.agg(
+        F.count(F.when(before, 1)).alias("N_TRAIN"),
+        F.count(F.when(within, 1)).alias("N_TEST"),
+        F.avg(F.when(within, F.col("HOME_WIN").cast("double"))).alias("HOME_RATE"),
+    )
+    n_train, n_test = counts.select("N_TRAIN", "N_TEST").first()
+    if n_train and n_test:
+        key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), _stamp(data_dir),
+               f"before {start}", "real", settings)
+        model = _models.get(key)
+        if model is None:
+            model = winmodel.fit(matchups.where(before), FEATURES, "HOME_WIN", settings)
+            _models[key] = model
+        scored = winmodel.score(model, matchups.where(within))
+        row = side_by_side(counts, test_metrics(scored).select("ACCURACY", "LOG_LOSS", "AUC"))
+    else:
+        row = counts.select("*", *[F.lit(None).cast("double").alias(c) for c in ("ACCURACY", "LOG_LOSS", "AUC")])
+    return row.select(F.lit(year).cast("int").alias("TEST_YEAR"), "N_TRAIN", "N_TEST", "HOME_RATE",
+                      "ACCURACY", "LOG_LOSS", "AUC")
+
 
 def season_backtest(spark: SparkSession, data_dir: str, years=BACKTEST_YEARS,
-                    settings: TreeSettings = TreeSettings()) -> DataFrame:
+                    settings: TreeSettings = TreeSettings(),
+                    parallelism: int = BACKTEST_PARALLELISM) -> DataFrame:
     """Walk-forward check: for each season start year Y, fit on games before Y-10-01 and
-    score the games from then until (Y+1)-10-01."""
+    score the games from then until (Y+1)-10-01.
+
+    The seasons' models are independent and are fitted up to ``parallelism`` at
+    a time; each fit depends only on its rows and the seed, so the figures are
+    the same as when the seasons run one after another.
+    """
+    from concurrent.futures import ThreadPoolExecutor
     matchups = matchup_table(spark, data_dir)
-    parts = []
-    for y in years:
-        start, end = dt.date(y, 10, 1), dt.date(y + 1, 10, 1)
-        train = matchups.where(F.col("GAME_DATE") < F.lit(start))
-        test = matchups.where((F.col("GAME_DATE") >= F.lit(start)) & (F.col("GAME_DATE") < F.lit(end)))
-        counts = matchups.agg(
-            F.count(F.when(F.col("GAME_DATE") < F.lit(start), 1)).alias("N_TRAIN"),
-            F.count(F.when((F.col("GAME_DATE") >= F.lit(start)) & (F.col("GAME_DATE") < F.lit(end)), 1)).alias("N_TEST"),
-            F.avg(F.when((F.col("GAME_DATE") >= F.lit(start)) & (F.col("GAME_DATE") < F.lit(end)),
-                         F.col("HOME_WIN").cast("double"))).alias("HOME_RATE"),
-        )
-        n_train, n_test = counts.select("N_TRAIN", "N_TEST").first()
-        if n_train and n_test:
-            key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), _stamp(data_dir), f"before {start}", "real", settings)
-            model = _models.get(key)
-            if model is None:
-                model = winmodel.fit(train, FEATURES, "HOME_WIN", settings)
-                _models[key] = model
-            scored = winmodel.score(model, test)
-            m = test_metrics(scored).select("ACCURACY", "LOG_LOSS", "AUC")
-            row = side_by_side(counts, m)
-        else:
-            row = counts.select("*", *[F.lit(None).cast("double").alias(c) for c in ("ACCURACY", "LOG_LOSS", "AUC")])
-        parts.append(row.select(F.lit(y).cast("int").alias("TEST_YEAR"), "N_TRAIN", "N_TEST", "HOME_RATE",
-                                "ACCURACY", "LOG_LOSS", "AUC"))
+    years = list(years)
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(years)))) as pool:
+        parts = list(pool.map(lambda y: _backtest_season(spark, data_dir, matchups, y, settings), years))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
