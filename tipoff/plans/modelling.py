@@ -149,6 +149,19 @@ def permute_labels(spark: SparkSession, data_dir: str, cut: str = config.DEFAULT
     return permuted.select("GAME_ID", "HOME_WIN", "SHUFFLED_WIN")
 
 
+def fit_concurrently(spark: SparkSession, data_dir: str, cut: str = config.DEFAULT_CUT,
+                     labels=("real", "shuffled"), settings: TreeSettings = TreeSettings()) -> None:
+    """Fit the models for several label kinds at the same time into the model cache.
+
+    The shared matchup table is built first, then each fit runs from its own
+    thread; the fits are independent, so each gives the model it would give alone.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    matchup_table(spark, data_dir)
+    with ThreadPoolExecutor(max_workers=len(labels)) as pool:
+        list(pool.map(lambda kind: fitted(spark, data_dir, cut, kind, settings), labels))
+
+
 def _holdout_accuracy(spark, data_dir, cut, labels) -> DataFrame:
     _, test = split(matchup_table(spark, data_dir), cut)
     scored = winmodel.score(fitted(spark, data_dir, cut, labels), test)
@@ -157,6 +170,7 @@ def _holdout_accuracy(spark, data_dir, cut, labels) -> DataFrame:
 
 def shuffled_label_control(spark: SparkSession, data_dir: str, cut: str = config.DEFAULT_CUT) -> DataFrame:
     """Hold-out accuracy of the model fitted on real labels and of one fitted on shuffled labels."""
+    fit_concurrently(spark, data_dir, cut)
     real = _holdout_accuracy(spark, data_dir, cut, "real").select(F.lit("real").alias("LABELS"), "ACCURACY")
     fake = _holdout_accuracy(spark, data_dir, cut, "shuffled").select(F.lit("shuffled").alias("LABELS"), "ACCURACY")
     return real.unionByName(fake)
@@ -167,6 +181,7 @@ def validate_win_model(spark: SparkSession, data_dir: str, cut: str = config.DEF
 
     The calibration table of the real-label model is logged alongside.
     """
+    fit_concurrently(spark, data_dir, cut)
     _, test = split(matchup_table(spark, data_dir), cut)
     real = _holdout_accuracy(spark, data_dir, cut, "real").select(F.lit("real_labels").alias("CHECK"), "ACCURACY")
     fake = _holdout_accuracy(spark, data_dir, cut, "shuffled").select(F.lit("shuffled_labels").alias("CHECK"), "ACCURACY")
