@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tipoff.llm import language_id, mixing, mtree_search, ngram_join, ordinal_quality, piece_codec, secret_scan, spot_signatures
+from tipoff.llm import language_id, lm_scores, mixing, mtree_search, ngram_join, ordinal_quality, piece_codec, secret_scan, spot_signatures
 from tipoff.llm.sampling import bounded_sample
 from tipoff.sources.tables import read_table
 
@@ -22,6 +22,18 @@ QUALITY_SAMPLE = 20_000
 LANGUAGE_SAMPLE = 10_000
 #: SentencePiece model in the folder of tokenizer files.
 PIECE_MODEL = "piece_bpe_32k.model"
+#: Rank file of the language model's subwords, there too.
+SUBWORDS = "byte_bpe_multi_50k.tiktoken"
+
+
+def score_texts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Language-model score of every document, learned from four fifths of them.
+
+    A checksum of the id picks the fifth that is held out. ``tokenizer_dir`` defaults to the environment variable TOKENIZER_DIR.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], SUBWORDS)
+    return lm_scores.score(spark, read_table(spark, data_dir, "documents"), held_out, ranks)
 
 
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
