@@ -1,14 +1,14 @@
 """Link documents whose sets of word shingles overlap, and name their groups.
 
-The search for pairs goes by prefixes of each set in one order of all shingles, rare
-ones first. Two similar sets share two shingles of prefixes that are long enough.
-A rare shingle is indexed by itself, and frequent ones only in pairs, so a passage
+The search for pairs goes by prefixes of each set in one order of all shingles: those
+of one set alone come first, then rare ones, then frequent ones. Two similar sets share two shingles of prefixes that are long enough.
+A rare shingle is indexed by itself, and frequent ones in combinations of two, so a passage
 that many documents share doesn't bring them all together. Candidates are then
 verified on whole sets.
 
 Only groups are asked for, not all links. So the sets under one shingle are first
-compared with one of them. Where that joins them all, the shingle is done; only pairs
-that are still apart are looked at one by one.
+compared with one of them, and then with others as long as that joins many. Where it joins
+them all, the shingle is done; only pairs that are still apart are looked at one by one.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ PERCENT = 80
 SHARED = 2
 #: Sets from which on a shingle is frequent.
 FREQUENT = 64
+#: Links to be found in each pair looked at for another turn of comparing the sets under a shingle with one of them.
+WORTH = 0.05
 #: Bits in the table of shingles that occur in two sets or more, and in that of frequent ones. A chance
 #: hit costs a needless look, never a link.
 SHARED_BITS, FREQUENT_BITS = 27, 24
@@ -135,11 +137,12 @@ def index_sets(docs: DataFrame, text: str, tables: Broadcast) -> DataFrame:
             )
 
         for name, own in _new_sets(batches):
-            often = _in(frequent, FREQUENT_BITS, own)
             prefix = len(own) - -(-PERCENT * len(own) // 100) + SHARED
-            singles, others = own[~often][:prefix], own[often]
-            others = others[: prefix - len(singles)]
-            singles = singles[_in(shared, SHARED_BITS, singles)]
+            known = _in(shared, SHARED_BITS, own)
+            often = known & _in(frequent, FREQUENT_BITS, own)
+            left = max(0, prefix - int((~known).sum()))
+            singles = own[known & ~often][:left]
+            others = own[often][: left - len(singles)]
             if len(singles) or len(others) >= SHARED:
                 rows.append((name, len(own), singles.view(np.int64), others.view(np.int64), own.tobytes()))
                 if len(rows) >= 1000:
@@ -188,18 +191,25 @@ def link(spark: SparkSession, docs: DataFrame, key: str = "doc_id", text: str =
 
     single = indexed.select("set_id", "n", F.explode("rare").alias("shingle"), F.lit(False).alias("often"))
     often = indexed.select("set_id", "n", F.explode("frequent").alias("shingle"), F.lit(True).alias("often"))
-    postings = single.union(often).distinct()
-    first = postings.groupBy("shingle").agg(F.min(F.struct("set_id", "n")).alias("first"), F.count("*").alias("sets")).where("sets > 1")
-    postings = stage(postings.join(first.select("shingle", "first"), "shingle"), spark, "shingle-postings")
-    near = postings.where("set_id != first.set_id").where(similar_sizes("n", "first.n"))
-    tried = near.select(F.col("set_id").alias("a"), F.col("first.set_id").alias("b")).distinct()
-    links = stage(verify(tried, sets), spark, "shingle-links")
-    found = components(spark, links)
-
-    apart = still_apart(spark, postings, found)
-    more = stage(verify(apart, sets), spark, "shingle-links")
-    if not more.isEmpty():
-        found = components(spark, links.union(more))
+    postings = single.union(often).distinct().withColumn("component", F.col("set_id"))
+    links, turn = spark.createDataFrame([], "a long, b long"), 0
+    found = links.toDF("set_id", "component")
+    while True:
+        opened = stage(still_open(postings, found), spark, "shingle-open")
+        tried = stage(with_one_each(opened, turn), spark, "shingle-pairs")
+        new = stage(verify(tried, sets), spark, "shingle-links")
+        gained, looked = new.count(), tried.count()
+        if gained:
+            links = links.union(new)
+            found = components(spark, links).toDF("set_id", "component")
+            postings = opened.select("set_id", "n", "shingle", "often", "component")
+        turn += 1
+        if gained <= WORTH * looked:
+            break
+    opened = stage(still_open(postings, found), spark, "shingle-open")
+    new = stage(verify(still_apart(opened, indexed.select("set_id", F.concat("rare", "frequent").alias("prefix"))), sets), spark, "shingle-links")
+    if not new.isEmpty():
+        found = components(spark, links.union(new))
     joined = heads.join(found.toDF("set_id", "component"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     smallest = joined.groupBy("component").agg(F.min("head").alias("component_id"))
     named = joined.join(smallest, "component").select("set_id", "component_id")
@@ -208,22 +218,40 @@ def link(spark: SparkSession, docs: DataFrame, key: str = "doc_id", text: str =
     return out.select(F.col("key").alias(key), F.col("n").alias("n_shingles"), component.alias("component_id"))
 
 
-def still_apart(spark: SparkSession, postings: DataFrame, found: DataFrame) -> DataFrame:
-    """Pairs (a, b) of sets in different components that share a rare shingle or two frequent ones.
+def still_open(postings: DataFrame, found: DataFrame) -> DataFrame:
+    """Postings of shingles whose sets are in several components, with their component and the shingle's ``main`` one."""
+    placed = postings.drop("component", "main").join(found, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    sizes = placed.groupBy("shingle", "component").count()
+    main = sizes.groupBy("shingle").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts"))
+    return placed.join(main.where("parts > 1").drop("parts"), "shingle")
 
-    A shingle whose sets are all in one component has no such pair and drops out by its least and greatest component.
+
+def with_one_each(opened: DataFrame, turn: int) -> DataFrame:
+    """Pairs (a, b) of every set under a shingle with one of them, another one each ``turn``."""
+    order = F.struct(F.xxhash64(F.lit(turn), "set_id"), "set_id", "n", "component")
+    one = opened.groupBy("shingle").agg(F.min(order).alias("one"))
+    pairs = opened.join(one, "shingle").where("component != one.component").where(similar_sizes("n", "one.n"))
+    return pairs.select(F.col("set_id").alias("a"), F.col("one.set_id").alias("b")).distinct()
+
+
+def still_apart(opened: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """Pairs (a, b) of sets in different components that share a rare shingle or a combination of frequent ones.
+
+    Combinations are indexed by their first shingle and hold the others with them. How many
+    there must be follows from the sets' sizes: what two similar sets share can't all lie behind
+    their prefixes. One of each pair is outside the shingle's main component, so a large
+    group isn't compared with itself.
     """
-    placed = postings.join(found.toDF("set_id", "component"), "set_id", "left")
-    placed = placed.select("shingle", "often", "set_id", "n", F.coalesce("component", "set_id").alias("component"))
-    placed = stage(placed, spark, "shingle-placed")
-    open_ = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed = stage(placed.join(open_.select("shingle"), "shingle"), spark, "shingle-open")
-    single = placed.where("not often").select(F.array("shingle").alias("shingles"), "set_id", "n", "component")
-    own = placed.where("often").groupBy("set_id", "n", "component").agg(F.sort_array(F.collect_set("shingle")).alias("s"))
-    pairs = F.flatten(F.transform("s", lambda x, i: F.transform(F.slice("s", i + 2, F.size("s")), lambda y: F.array(x, y))))
-    double = own.where("size(s) > 1").select(F.explode(pairs).alias("shingles"), "set_id", "n", "component")
-    keyed = single.union(double)
-    left = keyed.select("shingles", F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("c_a"))
-    right = keyed.select("shingles", F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("c_b"))
-    both = left.join(right, "shingles").where("a < b and c_a != c_b").where(similar_sizes("n_a", "n_b"))
-    return both.select("a", "b").distinct()
+    whole = opened.where("often").groupBy("set_id").agg(F.collect_set("shingle").alias("own"))
+    often = opened.where("often").join(whole.join(prefixes.dropDuplicates(["set_id"]), "set_id"), "set_id")
+    none = F.array().cast("array<long>")
+    keyed = opened.where("not often").withColumns({"own": none, "prefix": none}).unionByName(often)
+    columns = ("set_id", "n", "component", "own", "prefix")
+    left, right = (keyed.select("shingle", "often", "main", *(F.col(c).alias(f"{c}_{x}") for c in columns)) for x in "ab")
+    behind = F.ceil(F.greatest("n_a", "n_b") * PERCENT / 100) - SHARED
+    least = F.greatest(F.lit(SHARED), PERCENT * (F.col("n_a") + F.col("n_b")) / (100 + PERCENT) - behind)
+    first = F.array_min(F.array_intersect("own_a", "own_b")) == F.col("shingle")
+    combined = ~F.col("often") | first & (F.size(F.array_intersect("prefix_a", "prefix_b")) >= least)
+    pairs = left.where("component_a != main").join(right.drop("often", "main"), "shingle")
+    pairs = pairs.where("component_a != component_b").where(similar_sizes("n_a", "n_b")).where(combined)
+    return pairs.select(F.least("set_id_a", "set_id_b").alias("a"), F.greatest("set_id_a", "set_id_b").alias("b")).distinct()
