@@ -25,6 +25,8 @@ UNKNOWN = "und"
 _GRAMS = 1 << 16
 #: A long text counts as so many independent runs, as neighbouring runs say much the same.
 MOST_RUNS = 60
+#: Nats by which a text must be likelier under no known language to be taken as of none.
+MARGIN = 10.0
 #: Texts whose weight the domain's rate has in the host's, and all hosts' in the domain's.
 SMOOTHING = 10.0
 
@@ -101,6 +103,7 @@ def text_evidence(text: Column | str, model: TextModel) -> Column:
             n = np.diff(counted)
             sums = np.stack([np.diff(np.concatenate([[0.0], np.cumsum(c[runs[: len(part)]], dtype=np.float64)])[own]) for c in model.table.T], 1)
             sums *= (np.minimum(n, MOST_RUNS) / np.maximum(n, 1))[:, None]
+            sums[:, -1] -= MARGIN
             out.append(sums - sums.max(1, keepdims=True))
             some.append(n > 0)
         if not out:
