@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import re
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +23,18 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from tipoff.llm.wordbytes import slices, utf8
+
 MARK = "▁"
 _WORD = re.compile(f"{MARK}*[^{MARK}\n]+|{MARK}+|\n")
 #: Distinct words whose pieces a worker remembers between batches.
-REMEMBERED = 600_000
+REMEMBERED = 400_000
+#: Pairs of pieces of which it remembers whether they stay apart.
+MOST_PAIRS = 500_000
+
+
+def marked_words(text: str | None) -> list[str]:
+    return _WORD.findall(MARK + text.replace(" ", MARK)) if text else []
 
 
 class PieceCodec:
@@ -45,10 +53,10 @@ class PieceCodec:
         self.longest = max(map(len, self.ids), default=1)
         if any(MARK in p.lstrip(MARK) or ("\n" in p and len(p) > 1) for p in self.ids):
             raise ValueError("the vocabulary has pieces that go on over a space or a line end")
-        self.agreeing: dict[str, dict[str, bool]] = {}
+        self.agreeing: dict[tuple[str, str], bool] = {}
+        #: Known words in order, with the place of each in ``ends`` and the slices of texts that had it.
         self.known: dict[str, int] = {}
-        self.pieces: list[int] = []
-        self.ends = [0]
+        self.pieces, self.ends, self.uses = np.zeros(0, np.int32), np.zeros(1, np.int64), np.zeros(0, np.int32)
 
     def merged(self, text: str) -> list[str]:
         """Join the best-ranked neighbours until none can be joined."""
@@ -63,18 +71,21 @@ class PieceCodec:
                 return parts
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
-    def agree(self, left: str, right: str) -> bool:
-        """Whether the two pieces stay apart when their text is encoded."""
-        own = self.agreeing.setdefault(left, {})
-        found = own.get(right)
-        if found is None:
-            found = own[right] = self.merged(left + right) == [left, right]
+    def agree(self, pair: tuple[str, str]) -> bool:
+        """Whether two pieces stay apart when their text is encoded; remembered for the next time."""
+        if len(self.agreeing) > MOST_PAIRS:
+            self.agreeing.clear()
+        found = self.agreeing[pair] = self.merged(pair[0] + pair[1]) == [*pair]
         return found
 
     def learn(self, words: list[str]) -> None:
         """Encode new distinct words in sorted order, sharing the forward pass over common prefixes."""
         last: list[str] = [""]
         before, ids, agree, longest = "", self.ids, self.agree, self.longest
+        apart_or_not = self.agreeing
+        apart = apart_or_not.get
+        pieces: list[int] = []
+        ends: list[int] = []
         for word in sorted(words):
             shared, most = 0, min(len(before), len(word))
             while shared < most and before[shared] == word[shared]:
@@ -82,14 +93,15 @@ class PieceCodec:
             del last[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
                 # Mostly the piece before grows by the character, or the character begins one.
-                start = end - 1 - len(last[-1])
+                newest = last[-1]
+                start = end - 1 - len(newest)
                 piece = word[start:end]
-                if piece not in ids or start and not agree(last[start], piece):
+                if piece not in ids or start and not (apart(pair := (last[start], piece)) or pair not in apart_or_not and agree(pair)):
                     piece = word[end - 1]
-                    if end > 1 and not agree(last[-1], piece):
+                    if end > 1 and not (apart(pair := (newest, piece)) or pair not in apart_or_not and agree(pair)):
                         for start in range(max(0, end - longest), end - 1):
                             piece = word[start:end]
-                            if piece in ids and (not start or agree(last[start], piece)):
+                            if piece in ids and (not start or apart(pair := (last[start], piece)) or pair not in apart_or_not and agree(pair)):
                                 break
                         else:
                             raise ValueError(f"no segmentation of {word[:end]!r}")
@@ -100,26 +112,39 @@ class PieceCodec:
                 end -= len(last[end])
             for piece in reversed(found):
                 if piece in ids:
-                    self.pieces.append(ids[piece])
+                    pieces.append(ids[piece])
                 else:
-                    self.pieces.extend(self.bytes[b] for b in piece.encode())
-            self.known[word] = len(self.ends) - 1
-            self.ends.append(len(self.pieces))
+                    pieces.extend(self.bytes[b] for b in piece.encode())
+            self.known[word] = len(self.known)
+            ends.append(len(pieces))
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.array(ends, np.int64)])
+        self.pieces = np.concatenate([self.pieces, np.array(pieces, np.int32)])
+        self.uses = np.concatenate([self.uses, np.zeros(len(ends), np.int32)])
+
+    def forget(self) -> None:
+        """Drop the words that only one slice of texts had since the last time."""
+        keep = self.uses > 1
+        if keep.sum() > REMEMBERED // 2:
+            keep[:] = False
+        sizes = np.diff(self.ends)
+        self.known = {w: i for i, w in enumerate(compress(self.known, keep))}
+        self.pieces = self.pieces[np.repeat(keep, sizes)]
+        self.ends = np.concatenate([[0], np.cumsum(sizes[keep])])
+        self.uses = np.zeros(len(self.known), np.int32)
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all texts in a row, and where each text's begin. A null or empty text has none."""
-        split = [_WORD.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
-        distinct = set().union(*split)
-        if len(self.known) > REMEMBERED:
-            self.known, self.pieces, self.ends, self.agreeing = {}, [], [0], {}
-        self.learn([w for w in distinct if w not in self.known])
+        split = [marked_words(t) for t in texts]
         known = self.known
+        self.learn([w for w in set().union(*split) if w not in known])
         words = np.fromiter(map(known.__getitem__, chain.from_iterable(split)), np.int64)
-        ends = np.array(self.ends)
-        sizes = ends[words + 1] - ends[words]
+        used = np.zeros(len(known), np.int32)
+        used[words] = 1
+        self.uses += used
+        sizes = self.ends[words + 1] - self.ends[words]
         total = np.concatenate([[0], np.cumsum(sizes)])
-        at = np.repeat(ends[words] - total[:-1], sizes) + np.arange(total[-1])
-        return np.array(self.pieces, np.int32)[at], total[np.concatenate([[0], np.cumsum([len(own) for own in split])])]
+        at = np.repeat(self.ends[words] - total[:-1], sizes) + np.arange(total[-1])
+        return self.pieces[at], total[np.concatenate([[0], np.cumsum([len(own) for own in split])])]
 
     def decode(self, ids: list[int]) -> str:
         """Text of some piece ids; control pieces have none, and broken UTF-8 becomes U+FFFD."""
@@ -154,8 +179,19 @@ def encode(text: Column | str, model: Broadcast) -> Column:
 
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
-        ids, offsets = _codec(model.value).encode(texts.to_pylist())
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids))
+        codec, found, sizes = _codec(model.value), [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+        if len(codec.known) > REMEMBERED:
+            codec.forget()
+        # All new words of the batch are sorted together, as more words share longer prefixes.
+        new: set[str] = set()
+        for text in texts:
+            new.update(marked_words(text.as_py()))
+        codec.learn([w for w in new if w not in codec.known])
+        for rows in slices(utf8(texts)[1]):
+            ids, offsets = codec.encode(texts[rows.start : rows.stop].to_pylist())
+            found.append(ids)
+            sizes.append(np.diff(offsets))
+        return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()), pa.array(np.concatenate(found)))
 
     return encoded(text)
 
@@ -166,6 +202,6 @@ def decode(ids: Column | str, model: Broadcast) -> Column:
     @F.arrow_udf("string")
     def decoded(lists: pa.Array) -> pa.Array:
         codec = _codec(model.value)
-        return pa.array([None if x is None else codec.decode(x) for x in lists.to_pylist()], pa.string())
+        return pa.array([codec.decode(x.values.to_numpy().tolist()) if x.is_valid else None for x in lists], pa.string())
 
     return decoded(ids)
