@@ -135,8 +135,12 @@ class PieceCodec:
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all texts in a row, and where each text's begin. A null or empty text has none."""
         split = [marked_words(t) for t in texts]
-        known = self.known
-        self.learn([w for w in set().union(*split) if w not in known])
+        self.learn([w for w in set().union(*split) if w not in self.known])
+        return self.look_up(texts)
+
+    def look_up(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """As ``encode``, for texts whose words are all known."""
+        known, split = self.known, [marked_words(t) for t in texts]
         words = np.fromiter(map(known.__getitem__, chain.from_iterable(split)), np.int64)
         used = np.zeros(len(known), np.int32)
         used[words] = 1
@@ -188,7 +192,7 @@ def encode(text: Column | str, model: Broadcast) -> Column:
             new.update(marked_words(text.as_py()))
         codec.learn([w for w in new if w not in codec.known])
         for rows in slices(utf8(texts)[1]):
-            ids, offsets = codec.encode(texts[rows.start : rows.stop].to_pylist())
+            ids, offsets = codec.look_up(texts[rows.start : rows.stop].to_pylist())
             found.append(ids)
             sizes.append(np.diff(offsets))
         return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()), pa.array(np.concatenate(found)))
