@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-import os
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +20,7 @@ from tipoff.operators import metrics, permutation, winmodel
 from tipoff.operators.winmodel import TreeSettings
 from tipoff.plans import features as feature_jobs
 from tipoff.session import job_dir
+from tipoff.sources.tables import game_log
 
 log = logging.getLogger(__name__)
 
@@ -31,19 +31,16 @@ _tables: dict = {}
 _models: dict = {}
 
 
-def _stamp(data_dir: str) -> tuple:
-    out = []
-    for name in ("game_log.parquet", "game_log"):
-        path = os.path.join(data_dir, name)
-        if os.path.exists(path):
-            st = os.stat(path)
-            out.append((name, st.st_size, st.st_mtime_ns))
-    return tuple(out)
+def _stamp(spark: SparkSession, data_dir: str) -> tuple:
+    """Number and digest of the log's files with their sizes and times, on any file system."""
+    files = game_log(spark, data_dir).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    digest = F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))
+    return tuple(files.agg(F.count("*"), digest).first())
 
 
 def matchup_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete matchup table, written once per application and input."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), _stamp(data_dir))
+    key = (spark.sparkContext.applicationId, data_dir, _stamp(spark, data_dir))
     path = _tables.get(key)
     if path is None:
         path = job_dir(spark, "matchups")
@@ -60,7 +57,7 @@ def split(matchups: DataFrame, cut: str = config.DEFAULT_CUT):
 def fitted(spark: SparkSession, data_dir: str, cut: str = config.DEFAULT_CUT,
            labels: str = "real", settings: TreeSettings = TreeSettings()) -> PipelineModel:
     """The model fitted on the training rows before ``cut`` (``labels`` 'real' or 'shuffled')."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), _stamp(data_dir), cut, labels, settings)
+    key = (spark.sparkContext.applicationId, data_dir, _stamp(spark, data_dir), cut, labels, settings)
     model = _models.get(key)
     if model is None:
         train, _ = split(matchup_table(spark, data_dir), cut)
@@ -234,7 +231,7 @@ def _backtest_season(spark: SparkSession, data_dir: str, matchups: DataFrame, ye
     )
     n_train, n_test = counts.select("N_TRAIN", "N_TEST").first()
     if n_train and n_test:
-        key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), _stamp(data_dir),
+        key = (spark.sparkContext.applicationId, data_dir, _stamp(spark, data_dir),
                f"before {start}", "real", settings)
         model = _models.get(key)
         if model is None:
@@ -312,7 +309,7 @@ def score_day_schedule(spark: SparkSession, data_dir: str, day: str = "2024-01-1
                      spark, "day_log")
     sides = stage(feat.team_features(log_rows), spark, "day_features")
     rows = mu.matchup_rows(sides).where(F.col("GAME_DATE") == start).na.drop(subset=FEATURES)
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), _stamp(data_dir), f"before {day}", "real", settings)
+    key = (spark.sparkContext.applicationId, data_dir, _stamp(spark, data_dir), f"before {day}", "real", settings)
     model = _models.get(key)
     if model is None:
         train = matchup_table(spark, data_dir).where(F.col("GAME_DATE") < start)

@@ -8,8 +8,7 @@ of later steps reach the Parquet scan.
 
 from __future__ import annotations
 
-import os
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -64,17 +63,15 @@ FORECAST_SCHEMA = T.StructType([
 ])
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Path of a named table in a data folder: ``name.parquet`` if present, else ``name``."""
-    base = data_dir.rstrip("/")
-    candidate = f"{base}/{name}.parquet"
-    if "://" in base or os.path.exists(candidate):
-        return candidate
-    return f"{base}/{name}"
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    """A named table in a data folder on any file system: ``name.parquet`` if present, else ``name``."""
+    base = data_dir.rstrip("/")
+    try:
+        return spark.read.parquet(f"{base}/{name}.parquet")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return spark.read.parquet(f"{base}/{name}")
 
 
 def game_log(spark: SparkSession, data_dir: str) -> DataFrame:
