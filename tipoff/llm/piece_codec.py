@@ -28,9 +28,11 @@ from tipoff.llm.wordbytes import slices, utf8
 MARK = "▁"
 _WORD = re.compile(f"{MARK}*[^{MARK}\n]+|{MARK}+|\n")
 #: Distinct words whose pieces a worker remembers between batches.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
+#: Slices of texts whose new words are sorted together; more words share longer prefixes.
+TOGETHER = 8
 #: Pairs of pieces of which it remembers whether they stay apart.
-MOST_PAIRS = 500_000
+MOST_PAIRS = 200_000
 
 
 def marked_words(text: str | None) -> list[str]:
@@ -184,17 +186,20 @@ def encode(text: Column | str, model: Broadcast) -> Column:
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
         codec, found, sizes = _codec(model.value), [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
-        if len(codec.known) > REMEMBERED:
-            codec.forget()
-        # All new words of the batch are sorted together, as more words share longer prefixes.
-        new: set[str] = set()
-        for text in texts:
-            new.update(marked_words(text.as_py()))
-        codec.learn([w for w in new if w not in codec.known])
-        for rows in slices(utf8(texts)[1]):
-            ids, offsets = codec.look_up(texts[rows.start : rows.stop].to_pylist())
-            found.append(ids)
-            sizes.append(np.diff(offsets))
+        parts = list(slices(utf8(texts)[1]))
+        for i in range(0, len(parts), TOGETHER):
+            own = parts[i : i + TOGETHER]
+            if len(codec.known) > REMEMBERED:
+                codec.forget()
+            new: set[str] = set()
+            for text in texts[own[0].start : own[-1].stop]:
+                new.update(w for w in marked_words(text.as_py()) if w not in codec.known)
+            codec.learn(list(new))
+            del new
+            for rows in own:
+                ids, offsets = codec.look_up(texts[rows.start : rows.stop].to_pylist())
+                found.append(ids)
+                sizes.append(np.diff(offsets))
         return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()), pa.array(np.concatenate(found)))
 
     return encoded(text)
