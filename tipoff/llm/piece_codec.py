@@ -13,7 +13,7 @@ looks for the one last piece that agrees with the piece before it.
 from __future__ import annotations
 
 import re
-from functools import lru_cache
+from collections.abc import Iterator
 from itertools import chain, compress
 
 import numpy as np
@@ -27,12 +27,12 @@ from tipoff.llm.wordbytes import slices, utf8
 
 MARK = "▁"
 _WORD = re.compile(f"{MARK}*[^{MARK}\n]+|{MARK}+|\n")
-#: Distinct words whose pieces a worker remembers between batches.
-REMEMBERED = 200_000
+#: Distinct words whose pieces a task remembers between slices of texts.
+REMEMBERED = 100_000
 #: Slices of texts whose new words are sorted together; more words share longer prefixes.
-TOGETHER = 8
+TOGETHER = 4
 #: Pairs of pieces of which it remembers whether they stay apart.
-MOST_PAIRS = 200_000
+MOST_PAIRS = 100_000
 
 
 def marked_words(text: str | None) -> list[str]:
@@ -152,6 +152,23 @@ class PieceCodec:
         at = np.repeat(self.ends[words] - total[:-1], sizes) + np.arange(total[-1])
         return self.pieces[at], total[np.concatenate([[0], np.cumsum([len(own) for own in split])])]
 
+    def encode_array(self, texts: pa.Array) -> pa.Array:
+        """As ``encode`` for an Arrow array, in bounded memory: some slices of texts after others."""
+        found, sizes, parts = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)], list(slices(utf8(texts)[1]))
+        for i in range(0, len(parts), TOGETHER):
+            own = parts[i : i + TOGETHER]
+            if len(self.known) > REMEMBERED:
+                self.forget()
+            new: set[str] = set()
+            for text in texts[own[0].start : own[-1].stop]:
+                new.update(w for w in marked_words(text.as_py()) if w not in self.known)
+            self.learn(list(new))
+            for rows in own:
+                ids, offsets = self.look_up(texts[rows.start : rows.stop].to_pylist())
+                found.append(ids)
+                sizes.append(np.diff(offsets))
+        return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()), pa.array(np.concatenate(found)))
+
     def decode(self, ids: list[int]) -> str:
         """Text of some piece ids; control pieces have none, and broken UTF-8 becomes U+FFFD."""
         out, raw = [], bytearray()
@@ -168,12 +185,6 @@ class PieceCodec:
         return "".join(out).replace(MARK, " ").removeprefix(" ")
 
 
-@lru_cache(maxsize=1)
-def _codec(model_file: bytes) -> PieceCodec:
-    """A worker keeps its codec, with the words it knows, from batch to batch."""
-    return PieceCodec(model_file)
-
-
 def load(spark: SparkSession, model_file: str) -> Broadcast:
     """The model file for all executors: the file of one vocabulary, whose size doesn't depend on the texts."""
     with open(model_file, "rb") as file:
@@ -183,34 +194,20 @@ def load(spark: SparkSession, model_file: str) -> Broadcast:
 def encode(text: Column | str, model: Broadcast) -> Column:
     """Piece ids of each text under a loaded model."""
 
-    @F.arrow_udf("array<int>")
-    def encoded(texts: pa.Array) -> pa.Array:
-        codec, found, sizes = _codec(model.value), [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
-        parts = list(slices(utf8(texts)[1]))
-        for i in range(0, len(parts), TOGETHER):
-            own = parts[i : i + TOGETHER]
-            if len(codec.known) > REMEMBERED:
-                codec.forget()
-            new: set[str] = set()
-            for text in texts[own[0].start : own[-1].stop]:
-                new.update(w for w in marked_words(text.as_py()) if w not in codec.known)
-            codec.learn(list(new))
-            del new
-            for rows in own:
-                ids, offsets = codec.look_up(texts[rows.start : rows.stop].to_pylist())
-                found.append(ids)
-                sizes.append(np.diff(offsets))
-        return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()), pa.array(np.concatenate(found)))
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = PieceCodec(model.value)  # each task has its own, and gives its memory back at the end
+        for texts in batches:
+            yield codec.encode_array(texts)
 
-    return encoded(text)
+    return F.arrow_udf(encoded, "array<int>")(text)
 
 
 def decode(ids: Column | str, model: Broadcast) -> Column:
     """Text of each list of piece ids; null stays null."""
 
-    @F.arrow_udf("string")
-    def decoded(lists: pa.Array) -> pa.Array:
-        codec = _codec(model.value)
-        return pa.array([codec.decode(x.values.to_numpy().tolist()) if x.is_valid else None for x in lists], pa.string())
+    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = PieceCodec(model.value)
+        for lists in batches:
+            yield pa.array([codec.decode(x.values.to_numpy().tolist()) if x.is_valid else None for x in lists], pa.string())
 
-    return decoded(ids)
+    return F.arrow_udf(decoded, "string")(ids)
