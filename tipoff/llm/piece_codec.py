@@ -30,7 +30,7 @@ _WORD = re.compile(f"{MARK}*[^{MARK}\n]+|{MARK}+|\n")
 #: Distinct words whose pieces a task remembers between slices of texts.
 REMEMBERED = 100_000
 #: Slices of texts whose new words are sorted together; more words share longer prefixes.
-TOGETHER = 4
+TOGETHER = 8
 #: Pairs of pieces of which it remembers whether they stay apart.
 MOST_PAIRS = 100_000
 
