@@ -13,11 +13,14 @@ looks for the one last piece that agrees with the piece before it.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain, compress
+from itertools import count, islice
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
@@ -32,78 +35,116 @@ REMEMBERED = 100_000
 #: Slices of texts whose new words are sorted together; more words share longer prefixes.
 TOGETHER = 8
 #: Pairs of pieces of which it remembers whether they stay apart.
-MOST_PAIRS = 100_000
+MOST_PAIRS = 200_000
+#: Texts that are decoded at once.
+DECODED = 100
+#: Ranks of merges that don't exist, and of single characters, which are there from the start.
+NEVER, ALWAYS = float("-inf"), float("inf")
 
 
 def marked_words(text: str | None) -> list[str]:
     return _WORD.findall(MARK + text.replace(" ", MARK)) if text else []
 
 
+class _Apart(dict):
+    """Whether two neighbouring pieces stay apart when their text is encoded, worked out when first asked."""
+
+    def __init__(self, rank: dict[str, float]):
+        super().__init__()
+        self.rank = rank
+        #: The two pieces that each longer piece is merged from.
+        self.halves: dict[str, tuple[str, str]] = {}
+
+    def merged_from(self, piece: str) -> tuple[str, str] | None:
+        """Join the best-ranked neighbours until two parts are left; None if that never gives the piece."""
+        parts = list(piece)
+        while len(parts) > 2:
+            scores = [self.rank.get(a + b, NEVER) for a, b in zip(parts, parts[1:])]
+            best = max(scores)
+            if best == NEVER:
+                return None
+            at = scores.index(best)
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        return parts[0], parts[1]
+
+    def __missing__(self, pair: tuple[str, str]) -> bool:
+        """Take back the merges next to the border, latest first: had its two sides ranked better than any, they would have merged."""
+        if len(self) > MOST_PAIRS:
+            self.clear()
+        (left, right), rank = pair, self.rank
+        taken_back, first = NEVER, False
+        while True:
+            across = rank.get(left + right, NEVER)
+            # Of equal ranks, the merge further left comes first.
+            if across > taken_back or first and across == taken_back:
+                break
+            scores = [rank[x] if len(x) > 1 else ALWAYS for x in (left, right)]
+            if scores == [ALWAYS, ALWAYS]:
+                self[pair] = True
+                return True
+            first = scores[1] <= scores[0]
+            taken_back, piece = min(scores), right if first else left
+            halves = self.halves.get(piece) or self.merged_from(piece)
+            if halves is None:
+                break
+            self.halves[piece] = halves
+            if first:
+                right = halves[0]
+            else:
+                left = halves[1]
+        self[pair] = False
+        return False
+
+
 class PieceCodec:
     """Pieces of one model file, given as its bytes."""
 
     def __init__(self, model_file: bytes):
         model = sentencepiece.SentencePieceProcessor(model_proto=model_file)
         ids = range(model.get_piece_size())
-        self.text = [model.id_to_piece(i) for i in ids]
-        self.bytes = {int(self.text[i][3:5], 16): i for i in ids if model.is_byte(i)}
-        self.byte_of = {i: b for b, i in self.bytes.items()}
-        self.silent = {i for i in ids if model.is_control(i) or model.is_unknown(i)}
-        plain = [i for i in ids if not (i in self.silent or model.is_byte(i) or model.is_unused(i))]
-        self.ids = {self.text[i]: i for i in plain}
-        self.rank = {self.text[i]: model.get_score(i) for i in plain}
+        text = [model.id_to_piece(i) for i in ids]
+        self.bytes = {int(text[i][3:5], 16): i for i in ids if model.is_byte(i)}
+        silent = {i for i in ids if model.is_control(i) or model.is_unknown(i)}
+        plain = [i for i in ids if not (i in silent or model.is_byte(i) or model.is_unused(i))]
+        self.ids = {text[i]: i for i in plain}
         self.longest = max(map(len, self.ids), default=1)
         if any(MARK in p.lstrip(MARK) or ("\n" in p and len(p) > 1) for p in self.ids):
             raise ValueError("the vocabulary has pieces that go on over a space or a line end")
-        self.agreeing: dict[tuple[str, str], bool] = {}
-        #: Known words in order, with the place of each in ``ends`` and the slices of texts that had it.
-        self.known: dict[str, int] = {}
-        self.pieces, self.ends, self.uses = np.zeros(0, np.int32), np.zeros(1, np.int64), np.zeros(0, np.int32)
-
-    def merged(self, text: str) -> list[str]:
-        """Join the best-ranked neighbours until none can be joined."""
-        parts = list(text)
-        while True:
-            best, at = None, -1
-            for i in range(len(parts) - 1):
-                score = self.rank.get(parts[i] + parts[i + 1])
-                if score is not None and (best is None or score > best):
-                    best, at = score, i
-            if best is None:
-                return parts
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-
-    def agree(self, pair: tuple[str, str]) -> bool:
-        """Whether two pieces stay apart when their text is encoded; remembered for the next time."""
-        if len(self.agreeing) > MOST_PAIRS:
-            self.agreeing.clear()
-        found = self.agreeing[pair] = self.merged(pair[0] + pair[1]) == [*pair]
-        return found
+        self.apart = _Apart({text[i]: model.get_score(i) for i in plain})
+        byte_of = {i: bytes([b]) for b, i in self.bytes.items()}
+        #: What each piece adds to a text.
+        self.written = pa.array([byte_of.get(i) or (b"" if i in silent else text[i].replace(MARK, " ").encode()) for i in ids], pa.large_binary())
+        self.forget()
 
-    def learn(self, words: list[str]) -> None:
-        """Encode new distinct words in sorted order, sharing the forward pass over common prefixes."""
+    def forget(self) -> None:
+        """Start with no known words."""
+        #: Number of each known word; a new one gets the next.
+        self.known: defaultdict[str, int] = defaultdict(count().__next__)
+        #: Pieces of all known words, and where those of each number begin and how many they are.
+        self.pieces, self.begins, self.sizes = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def learn(self) -> None:
+        """Encode the new words in sorted order, sharing the forward pass over common prefixes."""
+        words = list(islice(self.known, len(self.sizes), None))
+        order = sorted(range(len(words)), key=words.__getitem__)
         last: list[str] = [""]
-        before, ids, agree, longest = "", self.ids, self.agree, self.longest
-        apart_or_not = self.agreeing
-        apart = apart_or_not.get
+        before, ids, apart, longest = "", self.ids, self.apart, self.longest
         pieces: list[int] = []
-        ends: list[int] = []
-        for word in sorted(words):
-            shared, most = 0, min(len(before), len(word))
-            while shared < most and before[shared] == word[shared]:
-                shared += 1
+        ends = [0]
+        for word in map(words.__getitem__, order):
+            shared = len(commonprefix((before, word)))
             del last[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
                 # Mostly the piece before grows by the character, or the character begins one.
                 newest = last[-1]
                 start = end - 1 - len(newest)
                 piece = word[start:end]
-                if piece not in ids or start and not (apart(pair := (last[start], piece)) or pair not in apart_or_not and agree(pair)):
+                if piece not in ids or start and not apart[last[start], piece]:
                     piece = word[end - 1]
-                    if end > 1 and not (apart(pair := (newest, piece)) or pair not in apart_or_not and agree(pair)):
+                    if end > 1 and not apart[newest, piece]:
                         for start in range(max(0, end - longest), end - 1):
                             piece = word[start:end]
-                            if piece in ids and (not start or apart(pair := (last[start], piece)) or pair not in apart_or_not and agree(pair)):
+                            if piece in ids and (not start or apart[last[start], piece]):
                                 break
                         else:
                             raise ValueError(f"no segmentation of {word[:end]!r}")
@@ -117,72 +158,41 @@ class PieceCodec:
                     pieces.append(ids[piece])
                 else:
                     pieces.extend(self.bytes[b] for b in piece.encode())
-            self.known[word] = len(self.known)
             ends.append(len(pieces))
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.array(ends, np.int64)])
+        at = np.argsort(np.array(order, np.int64))
+        self.begins = np.concatenate([self.begins, np.array(ends, np.int64)[at] + len(self.pieces)])
+        self.sizes = np.concatenate([self.sizes, np.diff(ends)[at]])
         self.pieces = np.concatenate([self.pieces, np.array(pieces, np.int32)])
-        self.uses = np.concatenate([self.uses, np.zeros(len(ends), np.int32)])
 
-    def forget(self) -> None:
-        """Drop the words that only one slice of texts had since the last time."""
-        keep = self.uses > 1
-        if keep.sum() > REMEMBERED // 2:
-            keep[:] = False
-        sizes = np.diff(self.ends)
-        self.known = {w: i for i, w in enumerate(compress(self.known, keep))}
-        self.pieces = self.pieces[np.repeat(keep, sizes)]
-        self.ends = np.concatenate([[0], np.cumsum(sizes[keep])])
-        self.uses = np.zeros(len(self.known), np.int32)
-
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """Piece ids of all texts in a row, and where each text's begin. A null or empty text has none."""
-        split = [marked_words(t) for t in texts]
-        self.learn([w for w in set().union(*split) if w not in self.known])
-        return self.look_up(texts)
-
-    def look_up(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """As ``encode``, for texts whose words are all known."""
-        known, split = self.known, [marked_words(t) for t in texts]
-        words = np.fromiter(map(known.__getitem__, chain.from_iterable(split)), np.int64)
-        used = np.zeros(len(known), np.int32)
-        used[words] = 1
-        self.uses += used
-        sizes = self.ends[words + 1] - self.ends[words]
-        total = np.concatenate([[0], np.cumsum(sizes)])
-        at = np.repeat(self.ends[words] - total[:-1], sizes) + np.arange(total[-1])
-        return self.pieces[at], total[np.concatenate([[0], np.cumsum([len(own) for own in split])])]
-
-    def encode_array(self, texts: pa.Array) -> pa.Array:
-        """As ``encode`` for an Arrow array, in bounded memory: some slices of texts after others."""
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Piece ids of each text, in bounded memory: some slices of texts after others. A null or empty text has none."""
         found, sizes, parts = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)], list(slices(utf8(texts)[1]))
         for i in range(0, len(parts), TOGETHER):
-            own = parts[i : i + TOGETHER]
             if len(self.known) > REMEMBERED:
                 self.forget()
-            new: set[str] = set()
-            for text in texts[own[0].start : own[-1].stop]:
-                new.update(w for w in marked_words(text.as_py()) if w not in self.known)
-            self.learn(list(new))
-            for rows in own:
-                ids, offsets = self.look_up(texts[rows.start : rows.stop].to_pylist())
-                found.append(ids)
-                sizes.append(np.diff(offsets))
+            numbers, lengths = [], []
+            for text in texts[parts[i].start : parts[min(i + TOGETHER, len(parts)) - 1].stop]:
+                words = marked_words(text.as_py())
+                numbers.append(np.fromiter(map(self.known.__getitem__, words), np.int32, len(words)))
+                lengths.append(len(words))
+            self.learn()
+            words = np.concatenate(numbers)
+            own = self.sizes[words]
+            total = np.concatenate([[0], np.cumsum(own)])
+            found.append(self.pieces[np.repeat(self.begins[words] - total[:-1], own) + np.arange(total[-1])])
+            sizes.append(np.diff(total[np.concatenate([[0], np.cumsum(lengths)])]))
         return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()), pa.array(np.concatenate(found)))
 
-    def decode(self, ids: list[int]) -> str:
-        """Text of some piece ids; control pieces have none, and broken UTF-8 becomes U+FFFD."""
-        out, raw = [], bytearray()
-        for i in ids:
-            if i in self.byte_of:
-                raw.append(self.byte_of[i])
-                continue
-            if raw:
-                out.append(raw.decode(errors="replace"))
-                raw.clear()
-            if i not in self.silent:
-                out.append(self.text[i])
-        out.append(raw.decode(errors="replace"))
-        return "".join(out).replace(MARK, " ").removeprefix(" ")
+    def decode(self, ids: pa.Array) -> pa.Array:
+        """Text of each list of piece ids; control pieces have none, and broken UTF-8 becomes U+FFFD. Null stays null."""
+        texts: list[str | None] = []
+        for i in range(0, len(ids), DECODED):
+            own = ids[i : i + DECODED]
+            ends = np.cumsum(np.concatenate([[0], pc.fill_null(pc.list_value_length(own), 0).to_numpy()]))
+            _, offsets, data = self.written.take(own.flatten()).buffers()
+            data, at = memoryview(data or b""), np.frombuffer(offsets, np.int64)[ends].tolist()
+            texts.extend(str(data[a:b], "utf-8", "replace").removeprefix(" ") if valid else None for a, b, valid in zip(at, at[1:], own.is_valid().to_pylist()))
+        return pa.array(texts, pa.string())
 
 
 def load(spark: SparkSession, model_file: str) -> Broadcast:
@@ -197,7 +207,7 @@ def encode(text: Column | str, model: Broadcast) -> Column:
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = PieceCodec(model.value)  # each task has its own, and gives its memory back at the end
         for texts in batches:
-            yield codec.encode_array(texts)
+            yield codec.encode(texts)
 
     return F.arrow_udf(encoded, "array<int>")(text)
 
@@ -208,6 +218,6 @@ def decode(ids: Column | str, model: Broadcast) -> Column:
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = PieceCodec(model.value)
         for lists in batches:
-            yield pa.array([codec.decode(x.values.to_numpy().tolist()) if x.is_valid else None for x in lists], pa.string())
+            yield codec.decode(lists)
 
     return F.arrow_udf(decoded, "string")(ids)
