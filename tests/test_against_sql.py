@@ -47,7 +47,6 @@ CASES = [
     (quality.abbreviation_history, quality_sql.ABBREVIATION_HISTORY_SQL),
     (quality.unplayed_scheduled_games, quality_sql.UNPLAYED_SCHEDULED_GAMES_SQL),
     (quality.unscheduled_results, quality_sql.UNSCHEDULED_RESULTS_SQL),
-    (quality.schedule_for_date, quality_sql.SCHEDULE_FOR_DATE_SQL),
     (forecasting.forecast_scores, forecasting_sql.FORECAST_SCORES_SQL),
     (forecasting.forecast_accuracy, forecasting_sql.FORECAST_ACCURACY_SQL),
     (forecasting.forecast_log_loss, forecasting_sql.FORECAST_LOG_LOSS_SQL),
@@ -63,6 +62,11 @@ def test_job_matches_sql(spark, sf0001, job, sql):
     assert ok, msg
 
 
+def test_schedule_of_a_day_matches_sql(spark, sf0001):
+    ok, msg = oracle.compare(quality.schedule_for_date(spark, sf0001, day="2024-01-15"), quality_sql.SCHEDULE_FOR_DATE_SQL, sf0001)
+    assert ok, msg
+
+
 # The dirty copy has nulls, repeated rows and repeated keys. Jobs that do not
 # need the home flag must agree with the plain SQL there.
 DIRTY = [

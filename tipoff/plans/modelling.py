@@ -16,10 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipoff import config
+from tipoff.operators import features as feat
 from tipoff.operators import metrics, permutation, winmodel
 from tipoff.operators.winmodel import TreeSettings
 from tipoff.plans import features as feature_jobs
-from tipoff.session import job_dir
+from tipoff.plans.collect import clean_frame
+from tipoff.plans.quality import schedule_frame
+from tipoff.session import job_dir, stage
+from tipoff.sources import tables
 from tipoff.sources.tables import game_log
 
 log = logging.getLogger(__name__)
@@ -266,56 +270,51 @@ def season_backtest(spark: SparkSession, data_dir: str, years=BACKTEST_YEARS,
     return out
 
 
-def scheduled_sides(schedule: DataFrame, teams: DataFrame, day) -> DataFrame:
-    """Two result-less log rows per scheduled game, home side first, dated on ``day``."""
-    codes = teams.select("TEAM_ID", F.col("TEAM_ABBREVIATION").alias("_code"))
-    games = schedule.where(F.col("HOME_TEAM_ID").isNotNull() & F.col("VISITOR_TEAM_ID").isNotNull())
-    sides = games.select(
-        "GAME_ID",
-        F.explode(F.array(
-            F.struct(F.col("HOME_TEAM_ID").alias("TEAM_ID"), F.lit(1).alias("HOME")),
-            F.struct(F.col("VISITOR_TEAM_ID").alias("TEAM_ID"), F.lit(0).alias("HOME")),
-        )).alias("_s"),
-    ).select("GAME_ID", "_s.TEAM_ID", "_s.HOME")
-    return sides.join(codes, "TEAM_ID", "left").select(
-        "GAME_ID", F.to_date(F.lit(str(day))).alias("GAME_DATE"), "TEAM_ID",
-        F.coalesce("_code", F.col("TEAM_ID").cast("string")).alias("TEAM_ABBREVIATION"),
-        F.lit(None).cast("long").alias("PTS"), F.lit(None).cast("double").alias("PLUS_MINUS"),
-        F.lit(None).cast("int").alias("WIN"), F.col("HOME").cast("int").alias("HOME"),
+def day_features(spark: SparkSession, history: DataFrame, schedule: DataFrame, teams: DataFrame, day) -> DataFrame:
+    """The 28 model features of each scheduled game as of the start of the day.
+
+    Every team gets one row without a result after its earlier games, so all its games that day
+    have the same form and rest. A missing side, or one without earlier games, has null features.
+    """
+    start = F.to_date(F.lit(str(day)))
+    codes = teams.groupBy("TEAM_ID").agg(F.max("TEAM_ABBREVIATION").alias("_code"))
+    playing = schedule.select(F.explode(F.array("HOME_TEAM_ID", "VISITOR_TEAM_ID")).alias("TEAM_ID")).dropna().distinct()
+    today = playing.join(codes, "TEAM_ID", "left").select(
+        "TEAM_ID", start.alias("GAME_DATE"), F.coalesce("_code", F.col("TEAM_ID").cast("string")).alias("TEAM_ABBREVIATION")
     )
+    form = stage(feat.team_form(stage(history.unionByName(today, allowMissingColumns=True), spark, "day_log")), spark, "day_form")
+    earlier = feat.opponent_strength(form.where(F.col("GAME_DATE") < start))
+    rows = stage(earlier.unionByName(form.where(F.col("GAME_DATE") == start), allowMissingColumns=True), spark, "day_rows")
+    own = [c for c in config.side_features() if c != "SCHEDULE_STRENGTH"]
+    sides = feat.rest_features(rows).where(F.col("GAME_DATE") == start).select("TEAM_ID", "TEAM_ABBREVIATION", *own)
+    sides = stage(sides, spark, "day_features")
+    games = schedule.withColumn("GAME_DATE", start)
+    for side, key in (("HOME", "HOME_TEAM_ID"), ("AWAY", "VISITOR_TEAM_ID")):
+        named = [F.col(c).alias(f"{side}_{c}") for c in own]
+        games = games.join(sides.select(F.col("TEAM_ID").alias(key), F.col("TEAM_ABBREVIATION").alias(f"{side}_TEAM"), *named), key, "left")
+    return games.withColumns({"HOME_SCHEDULE_STRENGTH": F.col("AWAY_L10_MARGIN"), "AWAY_SCHEDULE_STRENGTH": F.col("HOME_L10_MARGIN")})
 
 
 def score_day_schedule(spark: SparkSession, data_dir: str, day: str = "2024-01-15",
                        settings: TreeSettings = TreeSettings()) -> DataFrame:
     """Home-win probability for each game on one day's main-league schedule.
 
-    Each side's features come from its games before that day only: the day's
-    games are appended to the earlier history as rows without a result, so
-    the same form, opponent and rest steps that build the training table build
-    their features. The model is fitted on the complete matchups played
-    before the day. Games whose sides lack history (a debut) get no row.
+    Each side's features come from its games before that day only. The model is
+    fitted on the complete matchups played before the day. A game with a missing side,
+    or with one that lacks history (a debut), has a null probability.
     """
-    from tipoff.operators import features as feat, matchups as mu
-    from tipoff.plans.collect import clean_frame
-    from tipoff.plans.quality import schedule_frame
-    from tipoff.session import stage
-    from tipoff.sources import tables
-
     start = F.to_date(F.lit(str(day)))
     schedule = stage(schedule_frame(tables.scoreboard(spark, data_dir), day), spark, "day_schedule")
     cols = ["GAME_ID", "GAME_DATE", "TEAM_ID", "TEAM_ABBREVIATION", "PTS", "PLUS_MINUS", "WIN", "HOME"]
     history = clean_frame(spark, data_dir).where(F.col("GAME_DATE") < start).select(*cols)
-    log_rows = stage(history.unionByName(scheduled_sides(schedule, tables.teams(spark, data_dir), day)),
-                     spark, "day_log")
-    sides = stage(feat.team_features(log_rows), spark, "day_features")
-    rows = mu.matchup_rows(sides).where(F.col("GAME_DATE") == start).na.drop(subset=FEATURES)
+    games = stage(day_features(spark, history, schedule, tables.teams(spark, data_dir), day), spark, "day_games")
     key = (spark.sparkContext.applicationId, data_dir, _stamp(spark, data_dir), f"before {day}", "real", settings)
     model = _models.get(key)
     if model is None:
         train = matchup_table(spark, data_dir).where(F.col("GAME_DATE") < start)
         model = winmodel.fit(train, FEATURES, "HOME_WIN", settings)
         _models[key] = model
-    scored = winmodel.score(model, rows, p="P_HOME")
-    return scored.join(schedule, "GAME_ID", "inner").select(
+    scored = winmodel.score(model, games.na.drop(subset=FEATURES), p="P_HOME").select("GAME_ID", "P_HOME", "PREDICTION")
+    return games.join(scored, "GAME_ID", "left").select(
         "GAME_ID", "GAME_DATE", "HOME_TEAM_ID", "VISITOR_TEAM_ID", "HOME_TEAM", "AWAY_TEAM", "P_HOME", "PREDICTION"
     )

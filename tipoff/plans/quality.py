@@ -66,10 +66,6 @@ def unscheduled_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return games.join(board, "GAME_ID", "left_anti")
 
 
-# Day used when a schedule is asked for without naming one.
-EXAMPLE_DAY = "2024-01-15"
-
-
 def schedule_frame(board: DataFrame, day=None, league: str = config.MAIN_LEAGUE) -> DataFrame:
     """One day's games of a league with home and visiting team ids from the latest snapshot.
 
@@ -81,9 +77,9 @@ def schedule_frame(board: DataFrame, day=None, league: str = config.MAIN_LEAGUE)
     return latest_values(rows, ["GAME_ID"], ["FETCHED_AT"], ["HOME_TEAM_ID", "VISITOR_TEAM_ID"])
 
 
-def schedule_for_date(spark: SparkSession, data_dir: str, day: str | dt.date | None = EXAMPLE_DAY,
+def schedule_for_date(spark: SparkSession, data_dir: str, day: str | dt.date | None = None,
                       out_dir: str | None = None) -> DataFrame:
-    """Write one day's main-league schedule (empty on a day without games) and return it."""
+    """Write one day's main-league schedule, today's by default (empty on a day without games), and return it."""
     out_dir = out_dir or job_dir(spark, "schedule")
     schedule = schedule_frame(tables.scoreboard(spark, data_dir), day)
     schedule.write.mode("overwrite").parquet(out_dir)

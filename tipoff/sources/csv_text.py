@@ -10,6 +10,8 @@ prints timestamps with microseconds, so a written table reads back unchanged.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,11 +42,23 @@ def write_csv(df: DataFrame, out_dir: str) -> None:
     (out.write.mode("overwrite").options(**_FORMAT_OPTIONS).option("quoteAll", "false").csv(out_dir))
 
 
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """Files of a folder, grouped by their first line. Only names and first lines reach the driver, one of each file."""
+    lines = spark.read.text(path).where("_metadata.file_block_start = 0").select("value", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("at"))
+    heads = lines.groupBy("file").agg(F.min_by("value", "at").alias("header"))
+    return [sorted(r.files) for r in heads.groupBy("header").agg(F.collect_list("file").alias("files")).orderBy("header").collect()]
+
+
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """All columns of header CSV files as text, named by the header."""
-    opts = dict(_FORMAT_OPTIONS)
-    opts["emptyValue"] = ""
-    return spark.read.options(**opts).option("inferSchema", "false").option("mode", "FAILFAST").csv(path)
+    """All columns of header CSV files as text, named by each file's own header.
+
+    A column that a file lacks is null in its rows.
+    """
+    reader = spark.read.options(**_FORMAT_OPTIONS | {"emptyValue": "", "inferSchema": "false", "mode": "FAILFAST"})
+    groups = _files_by_header(spark, path)
+    if len(groups) < 2:
+        return reader.csv(path)
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), (reader.csv([unquote(f) for f in files]) for files in groups))
 
 
 def cast_by_name(raw: DataFrame, types: Mapping[str, str]) -> DataFrame:
