@@ -25,6 +25,13 @@ def test_pieces_equal_the_vocabulary_owner_and_decode(spark, documents, odd, not
     assert nothing.select(piece_codec.encode("text", model)).count() == 0
 
 
+@pytest.mark.parametrize("texts", [[], [None], ["", None], ["a b", None, ""], ["  x\n\ny "], ["x" * 5000]])
+def test_pieces_of_batches_with_little_in_them(tokenizers, texts):
+    with open(os.path.join(tokenizers, jobs.PIECE_MODEL), "rb") as file:
+        codec = piece_codec.PieceCodec(file.read())
+    assert codec.decode(codec.encode(pa.array(texts, pa.string()))).to_pylist() == [t or "" for t in texts]
+
+
 def test_edited_counts_equal_counts_of_the_edited_text(tokenizers):
     with open(os.path.join(tokenizers, "byte_bpe_50k.tiktoken"), "rb") as file:
         counter = edit_counts.TokenCounter(file.read())
