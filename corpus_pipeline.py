@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipoff.llm import jobs, language_id, mixing, ngram_join, piece_codec, secret_scan
-from tipoff.llm.sampling import bounded_sample
+from tipoff.llm.sampling import bounded_sample, sample_by_group
 from tipoff.session import stage
 from tipoff.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose text is in no known language: those without letters, or unlike all texts of known language."""
-    model = language_id.train(bounded_sample(docs, "doc_id", jobs.LANGUAGE_SAMPLE))
+    model = language_id.train(sample_by_group(docs, "lang", ["doc_id", "text"], jobs.LANGUAGE_SAMPLE))
     found = language_id.identify(spark, docs, model, text=F.col("text"), declared=F.col("lang"), host=F.col("source"))
     return found.where(F.col("lid_language") != language_id.UNKNOWN).select(docs.columns)
 

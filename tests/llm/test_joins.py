@@ -121,6 +121,15 @@ def test_pipeline_keeps_clean_documents(spark, odd, nothing):
         docs.count()
 
 
+def test_pipeline_keeps_rare_languages(spark, monkeypatch):
+    monkeypatch.setattr(jobs, "LANGUAGE_SAMPLE", 20)
+    greek = "η γάτα κάθεται στο χαλί και ο σκύλος τρέχει προς το σπίτι"
+    rows = [(i, f"the cat sat on the mat and dog {i} ran to the house", "en", "s") for i in range(400)] + [(i, greek, "el", "s") for i in (400, 401, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert {r.lang: r["count"] for r in kept.groupBy("lang").count().collect()} == {"en": 400, "el": 3}
+
+
 def test_one_document_of_each_group_stays(spark, odd):
     kept = corpus_pipeline.distinct_documents(spark, odd, "")
     assert sorted(r.doc_id for r in kept.where("doc_id is not null").collect()) == [1, 2, 3, 4, 6, 7, 8]

@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipoff.llm import language_id, lm_scores, mixing, mtree_search, ngram_join, ordinal_quality, piece_codec, secret_scan, spot_signatures
-from tipoff.llm.sampling import bounded_sample
+from tipoff.llm.sampling import bounded_sample, sample_by_group
 from tipoff.sources.tables import read_table
 
 #: Documents from which the secret models take their labelled samples.
 SECRET_SAMPLE = 20_000
 #: Rated documents on which the quality model is fitted.
 QUALITY_SAMPLE = 20_000
-#: Documents of known language on which the language model is trained.
+#: Documents of each known language on which the language model is trained.
 LANGUAGE_SAMPLE = 10_000
 #: SentencePiece model in the folder of tokenizer files.
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -83,9 +83,9 @@ def rate_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every web page, from its text, declared language, address and host.
 
-    Documents of known language train the text model.
+    Documents of known language train the text model, those of rare languages as well.
     """
-    samples = bounded_sample(read_table(spark, data_dir, "documents"), "doc_id", LANGUAGE_SAMPLE)
+    samples = sample_by_group(read_table(spark, data_dir, "documents"), "lang", ["doc_id", "text"], LANGUAGE_SAMPLE)
     found = language_id.identify(
         spark,
         read_table(spark, data_dir, "pages"),

@@ -16,3 +16,13 @@ def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
         df.where(F.col(key).isNotNull()).select(F.col(key).alias("_chosen")).orderBy(F.xxhash64("_chosen"), "_chosen").limit(rows)
     )
     return df.join(F.broadcast(chosen), F.col(key) == F.col("_chosen"), "left_semi").limit(rows)
+
+
+def sample_by_group(df: DataFrame, group: str, by: list[str], rows: int) -> DataFrame:
+    """About ``rows`` rows for each value of ``group``, chosen by the hash of the columns ``by``; all rows of values that have no more.
+
+    Rows without a group are left out. Only the sizes of groups are gathered, so a large group stays spread over its tasks.
+    """
+    sizes = df.groupBy(F.col(group).alias("_group")).agg(F.count("*").alias("_size"))
+    place = F.pmod(F.xxhash64(*by), F.lit(1 << 32)) / F.lit(float(1 << 32))
+    return df.join(F.broadcast(sizes), F.col(group) == F.col("_group")).where(place * F.col("_size") < rows).select(df.columns)
