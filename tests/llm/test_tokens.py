@@ -93,5 +93,17 @@ def test_base_scores_and_held_out_gain(spark, which, tokenizers, request):
         assert sum(r.score - r.base_score for r in found if r.held_out) > 0
 
 
+def test_attention_model_learns_from_all_training_texts(spark, documents, tokenizers, monkeypatch):
+    used = []
+    deal = lm_scores.deal
+    monkeypatch.setattr(lm_scores, "deal", lambda docs, shared, *rest: used.append(shared.value[0]) or deal(docs, shared, *rest))
+    path = os.path.join(tokenizers, jobs.SUBWORDS)
+    lm_scores.score(spark, documents, F.lit(False), path, sample_size=3)
+    with open(path, "rb") as file:
+        whole, _ = lm_scores.fit(pa.array([r.text for r in documents.collect()]), file.read())
+    for name in ("classes", "share", "state", "after", "kinds"):
+        assert np.allclose(getattr(used[0], name), getattr(whole, name), atol=1e-5), name
+
+
 def test_scores_of_no_rows(spark, nothing, tokenizers):
     assert lm_scores.score(spark, nothing, F.lit(False), os.path.join(tokenizers, jobs.SUBWORDS)).count() == 0

@@ -168,38 +168,95 @@ def sort_classes(counts: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, in
     return new[classes], int(begin.sum())
 
 
-def train(ids: np.ndarray, offsets: np.ndarray, begins: np.ndarray, steps: int = 400, seed: int = 5) -> AttentionModel:
-    """Fit on the subwords of a bounded sample of texts; ``begins`` tells for each id whether it begins a word or ends a text."""
-    counts = np.bincount(ids, minlength=len(begins)).astype(np.float64)
-    classes, heads = sort_classes(counts, begins)
+@dataclass
+class Tables:
+    """Counts of all training texts: of each subword, of subwords by the last class, and of classes by the last two."""
+
+    counts: np.ndarray
+    share: np.ndarray
+    triples: np.ndarray
+
+
+def places(ids: np.ndarray, offsets: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """Where each subword counts in ``share`` and in ``triples``, which stand one after the other."""
     seen = classes[ids]
     earlier, before = preceding(seen, offsets, classes[-1])
+    return np.concatenate([before * len(classes) + ids, CLASSES * len(classes) + (earlier * CLASSES + before) * CLASSES + seen])
+
+
+def tables(counts: np.ndarray, placed: np.ndarray) -> Tables:
+    """``placed`` has how often each of the ``places`` occurs."""
+    cut = CLASSES * len(counts)
+    return Tables(counts, placed[:cut].reshape(CLASSES, -1), placed[cut:].reshape(CLASSES, CLASSES, CLASSES))
+
+
+#: Arrays that steps change.
+LEARNED = ("query", "key", "value", "out", "near")
+
+
+class Steps:
+    """Takes steps down the slopes of a model's arrays, each by its own mean and size so far."""
+
+    def __init__(self, model: AttentionModel):
+        self.model, self.taken = model, 0
+        self.mean, self.square = ({n: np.zeros_like(getattr(model, n)) for n in LEARNED} for _ in "ab")
+
+    def take(self, slopes: dict[str, np.ndarray], rate: float) -> None:
+        self.taken += 1
+        for name, slope in slopes.items():
+            self.mean[name] = 0.9 * self.mean[name] + 0.1 * slope
+            self.square[name] = 0.99 * self.square[name] + 0.01 * slope**2
+            scaled = self.mean[name] / (1 - 0.9**self.taken) / (np.sqrt(self.square[name] / (1 - 0.99**self.taken)) + 1e-6)
+            getattr(self.model, name)[...] -= (rate * scaled).astype(np.float32)
+
+
+def train(ids: np.ndarray, offsets: np.ndarray, begins: np.ndarray, known: Tables | None = None, steps: int = 400, seed: int = 5) -> AttentionModel:
+    """Take first steps on the subwords of some texts; ``begins`` tells for each id whether it begins a word or ends a text.
+
+    ``known`` has the counts of all texts; without it, these texts are all.
+    """
+    counts = known.counts if known else np.bincount(ids, minlength=len(begins))
+    classes, heads = sort_classes(counts, begins)
+    if known is None:
+        known = tables(counts, np.bincount(places(ids, offsets, classes), minlength=CLASSES * len(counts) + CLASSES**3))
     smooth = counts + SMOOTHING
     alone = smooth / np.bincount(classes, smooth, minlength=CLASSES)[classes]
-    share = np.bincount(before * len(counts) + ids, minlength=CLASSES * len(counts)).reshape(CLASSES, -1).astype(np.float32)
-    pairs = np.bincount(before * CLASSES + seen, minlength=CLASSES**2).reshape(CLASSES, CLASSES)
-    for row, total in zip(share, pairs):
+    share = known.share.astype(np.float32)
+    for row, total in zip(share, known.triples.sum(0)):
         row[:] = np.log((row + WEIGHT * alone) / (total[classes] + WEIGHT))
-    state, after = class_scores(seen, before, earlier)
-    kinds = np.bincount(seen[begins[ids]], minlength=CLASSES) + 0.5
+    state, after = class_scores(known.triples)
+    kinds = np.bincount(classes[begins], counts[begins], minlength=CLASSES) + 0.5
     rng = np.random.default_rng(seed)
     draw = lambda *shape: rng.normal(0, 0.3, shape).astype(np.float32)
     head = [draw(CLASSES, WIDTH) for _ in range(3)]
     model = AttentionModel(classes, heads, share, state, after, *head, draw(WIDTH, CLASSES) * np.float32(0.1), np.zeros(WINDOW, np.float32), np.log(kinds / kinds.sum()))
-    names = ("query", "key", "value", "out", "near")
-    mean, square = ({n: np.zeros_like(getattr(model, n)) for n in names} for _ in "ab")
+    seen = classes[ids]
+    earlier, before = preceding(seen, offsets, classes[-1])
     start, size, _, _ = windows(offsets)
-    full = start[size == WINDOW]
+    full, taken = start[size == WINDOW], Steps(model)
     for step in range(1, steps + 1 if len(full) else 1):
         at = rng.choice(full, 2 * BATCH)[:, None] + np.arange(WINDOW)
-        for name, slope in gradients(model, before[at], state[earlier[at] * CLASSES + before[at]], seen[at]).items():
-            mean[name] = 0.9 * mean[name] + 0.1 * slope
-            square[name] = 0.99 * square[name] + 0.01 * slope**2
-            scaled = mean[name] / (1 - 0.9**step) / (np.sqrt(square[name] / (1 - 0.99**step)) + 1e-6)
-            getattr(model, name)[...] -= (0.02 * (1 - step / (steps + 1)) * scaled).astype(np.float32)
+        slopes = gradients(model, before[at], state[earlier[at] * CLASSES + before[at]], seen[at], np.ones(at.shape, bool))
+        taken.take(slopes, 0.02 * (1 - step / (steps + 1)))
     return model
 
 
+def go_through(steps: Steps, ids: np.ndarray, offsets: np.ndarray, rng: np.random.Generator, rate: float = 0.002) -> int:
+    """Take steps on all windows of some texts, so that each subword is learned from once; returns how many those are."""
+    model = steps.model
+    seen = model.classes[ids]
+    earlier, before = preceding(seen, offsets, model.classes[-1])
+    start, size, skip, _ = windows(offsets)
+    position = np.arange(WINDOW)
+    order = rng.permutation(len(start))
+    for i in range(0, len(order), 2 * BATCH):
+        own = order[i : i + 2 * BATCH]
+        at = np.minimum(start[own, None] + position, len(ids) - 1)
+        learned = (position >= skip[own, None]) & (position < size[own, None])
+        steps.take(gradients(model, before[at], model.state[earlier[at] * CLASSES + before[at]], seen[at], learned), rate)
+    return len(ids)
+
+
 def preceding(classes: np.ndarray, offsets: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
     """Classes of the last token but one and of the last one; a text begins as if after two ends."""
     first = offsets[:-1]
@@ -210,31 +267,30 @@ def preceding(classes: np.ndarray, offsets: np.ndarray, end: int) -> tuple[np.nd
     return earlier, before
 
 
-def class_scores(seen: np.ndarray, before: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def class_scores(triples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Row for each pair of last classes, and each row's log-probabilities of the next class.
 
     The first rows go by the last class alone; frequent pairs have rows of their own, smoothed towards those.
     """
-    single = (np.bincount(seen, minlength=CLASSES) + 0.5) / (len(seen) + CLASSES / 2)
-    pairs = np.bincount(before * CLASSES + seen, minlength=CLASSES**2).reshape(CLASSES, CLASSES)
+    pairs = triples.sum(0)
+    single = (pairs.sum(0) + 0.5) / (pairs.sum() + CLASSES / 2)
     by_last = (pairs + WEIGHT * single) / (pairs.sum(1, keepdims=True) + WEIGHT)
-    code = earlier * CLASSES + before
-    own = np.argsort(-np.bincount(code, minlength=CLASSES**2), kind="stable")[:PAIRS]
+    own = np.argsort(-triples.sum(2).ravel(), kind="stable")[:PAIRS]
     state = np.arange(CLASSES**2) % CLASSES
     state[own] = CLASSES + np.arange(PAIRS)
-    triples = np.bincount(state[code] * CLASSES + seen, minlength=(CLASSES + PAIRS) * CLASSES).reshape(-1, CLASSES)[CLASSES:]
-    by_pair = (triples + WEIGHT * by_last[own % CLASSES]) / (triples.sum(1, keepdims=True) + WEIGHT)
+    frequent = triples.reshape(-1, CLASSES)[own]
+    by_pair = (frequent + WEIGHT * by_last[own % CLASSES]) / (frequent.sum(1, keepdims=True) + WEIGHT)
     return state, np.log(np.concatenate([by_last, by_pair])).astype(np.float32)
 
 
-def gradients(model: AttentionModel, context: np.ndarray, state: np.ndarray, following: np.ndarray) -> dict[str, np.ndarray]:
-    """Slopes of the mean negative log-likelihood of the following classes."""
+def gradients(model: AttentionModel, context: np.ndarray, state: np.ndarray, following: np.ndarray, learned: np.ndarray) -> dict[str, np.ndarray]:
+    """Slopes of the mean negative log-likelihood of the following classes at the positions ``learned``."""
     weights, brought = model.attend(context)
     n = context.size
     scores = np.exp(brought.reshape(n, WIDTH) @ model.out + model.after[state.ravel()])
     scores /= scores.sum(1, keepdims=True)
     scores[np.arange(n), following.ravel()] -= 1
-    scores /= n
+    scores *= learned.reshape(n, 1) / np.float32(learned.sum())
     one_hot = np.zeros((n, CLASSES), np.float32)
     one_hot[np.arange(n), context.ravel()] = 1
     by_class = lambda x: one_hot.T @ x.reshape(n, -1)

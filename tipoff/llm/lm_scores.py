@@ -1,6 +1,8 @@
 """Score whole texts with a language model that mixes attention with word frequencies.
 
-The attention model gives each word's probability from its context. The other part is
+The attention model gives each word's probability from its context. Its counts are those
+of all training texts. It takes its first steps on a sample; then every task goes on through all
+of its training texts, and the results are averaged. The other part is
 how often the word occurs in the training texts, all of which are counted, times how much
 likelier the context makes its kind. As in the model of single words, every word has half
 a count more than seen, and all words never seen count as one. Words that a
@@ -11,6 +13,7 @@ hash, so no task gets more than its share, and are counted and mixed there.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +21,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tipoff.llm.attention_lm import AttentionModel, subwords, train, word_chances
+from tipoff.llm.attention_lm import CLASSES, LEARNED, AttentionModel, Steps, Tables, go_through, places, sort_classes, subwords, tables, train, word_chances
 from tipoff.llm.sampling import bounded_sample
 from tipoff.llm.wordbytes import Words, words_of
 from tipoff.session import stage
@@ -40,8 +43,79 @@ def with_ends(words: Words, values: np.ndarray, end: int) -> np.ndarray:
     return np.insert(values, words.first[1:], end)
 
 
-def fit(sample: pa.Array, rank_file: bytes) -> tuple[AttentionModel, np.ndarray]:
-    """The attention model, and the sorted hashes of the sample's most frequent words and the end."""
+def encode_texts(texts: DataFrame, rank_file: Broadcast) -> DataFrame:
+    """Subwords of texts, a slice of them a row: all ids, and each text's number of them."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = subwords(rank_file.value)
+        kind = np.min_scalar_type(coder.end)
+        for batch in batches:
+            for words in words_of(batch.column(0)):
+                ids, offsets, _ = coder.encode(words)
+                sizes = np.diff(offsets).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in (ids.astype(kind), sizes)], ["ids", "sizes"])
+
+    return texts.mapInArrow(run, "ids binary, sizes binary")
+
+
+def encoded_slices(batches: Iterator[pa.RecordBatch], end: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids of each slice, and where each text's begin."""
+    for batch in batches:
+        for ids, sizes in zip(*batch.columns):
+            ids = np.frombuffer(ids.as_buffer(), np.min_scalar_type(end)).astype(np.int64)
+            yield ids, np.concatenate([[0], np.cumsum(np.frombuffer(sizes.as_buffer(), np.int32), dtype=np.int64)])
+
+
+def tally(encoded: DataFrame, end: int, size: int, place: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """How often each place below ``size`` occurs in all slices; ``place`` gives those of one slice."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(size, np.int64)
+        for ids, offsets in encoded_slices(batches, end):
+            np.add.at(totals, place(ids, offsets), 1)
+        seen = np.flatnonzero(totals)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(totals[seen])], ["place", "n"])
+
+    rows = encoded.mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    found = np.zeros(size, np.int64)
+    found[rows.column("place").to_numpy()] = rows.column("n").to_numpy()
+    return found
+
+
+def count_subwords(encoded: DataFrame, begins: np.ndarray) -> Tables:
+    """The attention model's counts over all texts."""
+    end = len(begins) - 1
+    counts = tally(encoded, end, len(begins), lambda ids, offsets: ids)
+    classes, _ = sort_classes(counts, begins)
+    return tables(counts, tally(encoded, end, CLASSES * len(begins) + CLASSES**3, lambda ids, offsets: places(ids, offsets, classes)))
+
+
+def learn_from_all(encoded: DataFrame, model: AttentionModel) -> AttentionModel:
+    """``model`` after every task has gone through all of its texts; the mean of the tasks' results, by their subwords."""
+    shared, end = encoded.sparkSession.sparkContext.broadcast(model), len(model.classes) - 1
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        steps = Steps(replace(shared.value, **{n: getattr(shared.value, n).copy() for n in LEARNED}))
+        rng, seen = np.random.default_rng(5), 0
+        for ids, offsets in encoded_slices(batches, end):
+            seen += go_through(steps, ids, offsets, rng)
+        values = np.concatenate([[1.0], *(getattr(steps.model, n).ravel() for n in LEARNED)]) * seen
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values))), pa.array(values)], ["place", "total"])
+
+    rows = encoded.mapInArrow(run, "place long, total double").groupBy("place").agg(F.sum("total").alias("total")).orderBy("place").toArrow()
+    totals = rows.column("total").to_numpy()
+    if not len(totals) or not totals[0]:
+        return model
+    arrays = [getattr(model, n) for n in LEARNED]
+    parts = np.split((totals[1:] / totals[0]).astype(np.float32), np.cumsum([a.size for a in arrays])[:-1])
+    return replace(model, **{n: part.reshape(a.shape) for n, a, part in zip(LEARNED, arrays, parts)})
+
+
+def fit(sample: pa.Array, rank_file: bytes, known: Tables | None = None) -> tuple[AttentionModel, np.ndarray]:
+    """The attention model after its first steps, and the sorted hashes of the sample's most frequent words and the end.
+
+    ``known`` has the counts of all texts; without it, the sample is all.
+    """
     coder = subwords(rank_file)
     ids, sizes, hashes = [np.zeros(0, np.int64)], [np.zeros(1, np.int64)], [np.zeros(0, np.uint64)]
     for words in words_of(sample):
@@ -51,7 +125,7 @@ def fit(sample: pa.Array, rank_file: bytes) -> tuple[AttentionModel, np.ndarray]
         hashes.append(words.hashes)
     seen, counts = np.unique(np.concatenate(hashes), return_counts=True)
     frequent = np.unique(np.append(seen[np.argsort(-counts, kind="stable")[: FREQUENT - 1]], END))
-    return train(np.concatenate(ids), np.cumsum(np.concatenate(sizes)), coder.begins), frequent
+    return train(np.concatenate(ids), np.cumsum(np.concatenate(sizes)), coder.begins, known), frequent
 
 
 def _find(frequent: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -212,14 +286,16 @@ def score(
     """Each text's number of words and score, and that of a model of single words, learned from rows that aren't ``held_out``.
 
     Every text has an end after its words, which counts as one of them. A null text is
-    empty, a null ``held_out`` false, and a null key -1. The attention model is trained on a sample of at most
-    ``sample_size`` texts, while words are counted in all.
+    empty, a null ``held_out`` false, and a null key -1. The attention model takes its first steps on at most
+    ``sample_size`` texts, and then learns from all.
     """
     docs = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(-1)).alias("key"), F.col(text).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
     with open(rank_file, "rb") as file:
         ranks = file.read()
     sample = bounded_sample(docs.where("not held_out"), "key", sample_size).select("text").toArrow().column("text")
-    model, frequent = fit(sample, ranks)
+    encoded = stage(encode_texts(docs.where("not held_out").select("text"), spark.sparkContext.broadcast(ranks)), spark, "lm-subwords")
+    model, frequent = fit(sample, ranks, count_subwords(encoded, subwords(ranks).begins))
+    model = learn_from_all(encoded, model)
     counts, total, words, about = count_frequent(docs, frequent)
     smoothed = total + 0.5 * (about + 1)
     bits = min(15, max(1, int(words // COUNTED).bit_length()))
