@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tipoff.llm import language_id, lm_scores, mixing, mtree_search, ngram_join, ordinal_quality, piece_codec, secret_scan, spot_signatures
+from tipoff.llm import language_id, lm_scores, mixing, mtree_search, ngram_join, ordinal_quality, path_join, piece_codec, secret_scan
+from tipoff.llm import spelling, spot_signatures, whitening
 from tipoff.llm.sampling import bounded_sample, sample_by_group
 from tipoff.sources.tables import read_table
 
@@ -124,3 +125,18 @@ def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of near duplicates of every document: the smallest id that links reach."""
     return ngram_join.link(spark, read_table(spark, data_dir, "documents"))
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the four directions of greatest variance, scaled to variance 1."""
+    return whitening.whiten(spark, read_table(spark, data_dir, "embeddings"), "vec_id", "embedding")
+
+
+def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of every document whose three-word shingles nearly equal others', and whether it is the one to keep."""
+    return path_join.link(spark, read_table(spark, data_dir, "documents"))
+
+
+def group_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every word of the documents with the frequent word that it is probably a misspelling of."""
+    return spelling.variants(spark, read_table(spark, data_dir, "documents"))
