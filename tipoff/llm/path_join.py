@@ -9,7 +9,7 @@ pair behind but for about one in a million.
 
 A node whose sets mostly stay together, whatever it picks, is full of near copies. It isn't
 dealt out further but compared in blocks. Only groups are asked for, not all links, so each set is first checked with the
-likeliest of its node. Then only sets of different groups are still compared.
+likeliest of its node. After that only sets of different groups are still compared.
 """
 
 from __future__ import annotations
@@ -143,51 +143,65 @@ def in_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield rest
 
 
-def compare(tasks: DataFrame, sets: DataFrame, likeliest: bool) -> DataFrame:
-    """Pairs (a, b) of sets of one task (task, set_id, component, one_side) that look similar enough and are in different components.
+def alike(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For rows of ``one_side`` in turn: which they are, and whether each row of the task looks similar and is in another component.
 
-    Each pair has a set of ``one_side``. With ``likeliest``, each set is paired with only one of those before it.
+    The number of minima that agree is given, or 0 if it is too low.
     """
-    least = least_agreeing()
-
-    def pairs(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        # Equal bytes are a bit more frequent than equal minima, so no pair is lost.
-        minima = matrix(table.column("minima")).astype(np.uint8)
-        name, n, component, side = (table.column(c).to_numpy() for c in ("set_id", "n", "component", "one_side"))
-        one = np.flatnonzero(side)
-        if len(np.unique(component)) < 2:
-            return
-        for at in range(0, len(one), 64):
-            rows = one[at : at + 64]
-            alike = np.zeros((len(rows), len(name)), np.uint8)
-            for k in range(MINIMA):
-                alike += minima[rows, k, None] == minima[None, :, k]
-            alike[component[rows, None] == component] = 0
-            alike[np.minimum(n[rows, None], n) * 100 < PERCENT * np.maximum(n[rows, None], n)] = 0
-            if likeliest:
-                alike[name[rows, None] <= name] = 0
-                best = alike.argmax(1)
-                found = np.flatnonzero(alike[np.arange(len(rows)), best] >= least)
-                yield name[rows[found]], name[best[found]]
-            else:
-                i, j = np.nonzero(alike >= least)
-                yield name[rows[i]], name[j]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Equal bytes are a bit more frequent than equal minima, so no pair is lost.
+    minima, least = matrix(table.column("minima")).astype(np.uint8), least_agreeing()
+    n, component, side = (table.column(c).to_numpy() for c in ("n", "component", "one_side"))
+    one = np.flatnonzero(side) if (component != component[0]).any() else []
+    for at in range(0, len(one), 64):
+        rows = one[at : at + 64]
+        agree = np.zeros((len(rows), len(n)), np.uint8)
+        for k in range(MINIMA):
+            agree += minima[rows, k, None] == minima[None, :, k]
+        apart = component[rows, None] != component
+        sizes = np.minimum(n[rows, None], n) * 100 >= PERCENT * np.maximum(n[rows, None], n)
+        yield rows, agree * (apart & sizes & (agree >= least))
+
+
+def by_task(rows: DataFrame) -> DataFrame:
+    return rows.repartition("task").sortWithinPartitions("task")
+
+
+def likeliest(tasks: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each set with the one before it in its task that looks most similar, if any does."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in in_groups(batches):
+            name = table.column("set_id").to_numpy()
+            for rows, agree in alike(table):
+                agree[name[rows, None] <= name] = 0
+                best = agree.argmax(1)
+                found = np.flatnonzero(agree[np.arange(len(rows)), best])
+                if len(found):
+                    yield pa.RecordBatch.from_arrays([pa.array(name[best[found]]), pa.array(name[rows[found]])], ["a", "b"])
+
+    return by_task(tasks.join(sets, "set_id")).mapInArrow(find, "a long, b long").distinct()
+
+
+def suspects(tasks: DataFrame, sets: DataFrame) -> DataFrame:
+    """Rows of ``tasks`` that look similar to another one in their task."""
+    columns = tasks.columns
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in in_groups(batches):
-            for a, b in pairs(table):
-                if len(a):
-                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+            met = np.zeros(len(table), bool)
+            for rows, agree in alike(table):
+                met[rows] |= agree.any(1)
+                met |= agree.any(0)
+            if met.any():
+                yield from table.select(columns).filter(pa.array(met)).to_batches()
 
-    rows = tasks.join(sets, "set_id").select("task", "set_id", "component", "one_side", "n", "minima")
-    return rows.repartition("task").sortWithinPartitions("task").mapInArrow(run, "a long, b long").distinct()
+    return by_task(tasks.join(sets, "set_id")).mapInArrow(find, tasks.schema)
 
 
-def verify(pairs: DataFrame, docs: DataFrame, key: str, text: str, heads: DataFrame) -> DataFrame:
-    """Those ``pairs`` whose whole sets are similar. Only texts of sets among them are read again."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(heads, "set_id").select(F.col("head").alias("_head")).distinct()
+def whole_sets(docs: DataFrame, key: str, text: str, heads: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(set_id, n, whole) of the sets ``wanted`` (set_id): all their shingles. Only one text of each is read again."""
 
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in words_of(batch.column(0)):
                 hashes, first = shingles(words, WORDS)
@@ -195,13 +209,43 @@ def verify(pairs: DataFrame, docs: DataFrame, key: str, text: str, heads: DataFr
                 columns = [pa.array([set_name(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["set_id", "n", "whole"])
 
-    texts = docs.join(wanted, F.col(key) == F.col("_head"), "left_semi").select(text)
-    sets = texts.mapInArrow(whole, "set_id long, n long, whole binary").dropDuplicates(["set_id"])
-    left, right = (sets.toDF(x, f"n_{x}", f"whole_{x}") for x in "ab")
+    named = wanted.distinct().join(heads, "set_id").select(F.col("head").alias("_head"))
+    texts = docs.join(named, F.col(key) == F.col("_head"), "left_semi").select(text)
+    return texts.mapInArrow(find, "set_id long, n long, whole binary").dropDuplicates(["set_id"])
+
+
+def verify(pairs: DataFrame, whole: DataFrame) -> DataFrame:
+    """Those ``pairs`` whose whole sets are similar."""
+    left, right = (whole.toDF(x, f"n_{x}", f"whole_{x}") for x in "ab")
     both = pairs.join(left, "a").join(right, "b").withColumn("both", F.arrow_udf(common, "long")("whole_a", "whole_b"))
     return both.where(F.col("both") * 100 >= PERCENT * (F.col("n_a") + F.col("n_b") - F.col("both"))).select("a", "b")
 
 
+def verify_tasks(tasks: DataFrame, whole: DataFrame) -> DataFrame:
+    """Pairs (a, b) of similar sets of one task, one of them of ``one_side``, in different components.
+
+    Sets are compared with all others of their task at once, so what isn't similar never becomes a row.
+    """
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in in_groups(batches):
+            name, n, component, side = (table.column(c).to_numpy() for c in ("set_id", "n", "component", "one_side"))
+            _, tokens = np.unique(np.frombuffer(b"".join(w.as_buffer() for w in table.column("whole")), np.uint64), return_inverse=True)
+            ends = np.cumsum(n)
+            own = np.zeros(tokens.max() + 1, bool)
+            for row in np.flatnonzero(side):
+                mine = tokens[ends[row] - n[row] : ends[row]]
+                own[mine] = True
+                both = np.add.reduceat(own[tokens], ends - n, dtype=np.int64)
+                own[mine] = False
+                found = np.flatnonzero((both * 100 >= PERCENT * (n + n[row] - both)) & (component != component[row]))
+                if len(found):
+                    a, b = np.minimum(name[found], name[row]), np.maximum(name[found], name[row])
+                    yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+    return by_task(tasks.join(whole, "set_id")).mapInArrow(find, "a long, b long").distinct()
+
+
 def first_tasks(found: DataFrame) -> DataFrame:
     """Blocks of each node's sets. Some sets are in all blocks of their node, so that blocks get linked."""
     blocks = F.ceil(F.col("size") / NODE)
@@ -241,13 +285,12 @@ def link(spark: SparkSession, docs: DataFrame, key: str = "doc_id", text: str =
     sets = heads.select("set_id", "n", "minima")
     found = stage(leaves(spark, sets), spark, "path-leaves")
 
-    def similar(tasks: DataFrame, likeliest: bool) -> DataFrame:
-        pairs = stage(compare(tasks, sets, likeliest), spark, "path-pairs")
-        return stage(verify(pairs, docs, key, text, heads.select("set_id", "head")), spark, "path-links")
-
-    links = similar(first_tasks(found), likeliest=True)
+    whole = lambda wanted: whole_sets(docs, key, text, heads.select("set_id", "head"), wanted)
+    pairs = stage(likeliest(first_tasks(found), sets), spark, "path-pairs")
+    links = stage(verify(pairs, whole(pairs.select(F.explode(F.array("a", "b")).alias("set_id")))), spark, "path-links")
     placed = stage(components(spark, links).toDF("set_id", "component"), spark, "path-components")
-    more = similar(last_tasks(found, placed), likeliest=False)
+    left = stage(suspects(last_tasks(found, placed), sets), spark, "path-suspects")
+    more = stage(verify_tasks(left, whole(left.select("set_id"))), spark, "path-links")
     if not more.isEmpty():
         placed = components(spark, links.union(more)).toDF("set_id", "component")
     joined = heads.select("set_id", "head").join(placed, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
