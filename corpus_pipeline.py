@@ -13,35 +13,58 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipoff.llm import jobs, language_id, mixing, ngram_join, piece_codec, secret_scan
-from tipoff.llm.sampling import bounded_sample, sample_by_group
+from tipoff.llm.sampling import bounded_sample, sample_by_group, unused
 from tipoff.session import stage
 from tipoff.sources.tables import read_table
 
 
+#: Columns that the stages read or change.
+USED = ("doc_id", "text", "lang", "source", "n_chars")
+
+
+def set_aside(docs: DataFrame) -> DataFrame:
+    """The documents with all further columns in one, so that no name clashes with those that a stage adds."""
+    others = [c for c in docs.columns if c not in USED]
+    return docs.select(*(c for c in docs.columns if c in USED), F.struct(F.lit(0), *(F.col(f"`{c}`") for c in others)).alias("others"))
+
+
+def restored(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """The ``columns`` that the documents had before ``set_aside``."""
+    return docs.select(*(c if c in USED else F.col("others").getField(c).alias(c) for c in columns))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose text is in no known language: those without letters, or unlike all texts of known language."""
-    model = language_id.train(sample_by_group(docs, "lang", ["doc_id", "text"], jobs.LANGUAGE_SAMPLE))
-    found = language_id.identify(spark, docs, model, text=F.col("text"), declared=F.col("lang"), host=F.col("source"))
-    return found.where(F.col("lid_language") != language_id.UNKNOWN).select(docs.columns)
+    model = language_id.train(sample_by_group(docs.select("doc_id", "text", "lang"), "lang", ["doc_id", "text"], jobs.LANGUAGE_SAMPLE))
+    found = language_id.identify(spark, set_aside(docs), model, text=F.col("text"), declared=F.col("lang"), host=F.col("source"))
+    return restored(found.where(F.col("lid_language") != language_id.UNKNOWN), docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates. Rows with the same id stay or go together."""
-    groups = ngram_join.link(spark, docs)
-    copies = groups.where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near duplicates: that with the smallest id, or one without id if none has any.
+
+    Each row is judged by itself, also where several have the same id. Of rows that are equal in id and text, one stays.
+    """
+    row = F.xxhash64("doc_id", "text")
+    groups = ngram_join.link(spark, docs.select(row.alias("row"), "text"), "row").groupBy("row").agg(F.first("component_id").alias("group"), F.count("*").alias("times"))
+    named = stage(groups.join(docs.select(row.alias("row"), "doc_id").distinct(), "row"), spark, "document-groups")
+    first = named.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
+    named = named.join(first, "group").select("row", "times", (F.col("row") == F.col("first.row")).alias("stays"))
+    only = lambda rows, how: docs.join(rows.select(F.col("row").alias(unused(docs, "row"))), row == F.col(unused(docs, "row")), how)
+    once = only(named.where("not stays or times > 1"), "left_anti")
+    return once.union(only(named.where("stays and times > 1"), "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Blank out secrets, and bring the length in characters up to date."""
-    model = secret_scan.train(secret_scan.labelled_identifiers(bounded_sample(docs, "doc_id", jobs.SECRET_SAMPLE)))
+    model = secret_scan.train(secret_scan.labelled_identifiers(bounded_sample(docs.select("doc_id", "text"), "doc_id", jobs.SECRET_SAMPLE)))
     clean = secret_scan.redact(docs, model)
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take each source's share of documents, some more than once, in shuffled shards."""
-    return mixing.shuffled_copies(mixing.mix(spark, docs)).select(docs.columns)
+    return restored(mixing.shuffled_copies(mixing.mix(spark, set_aside(docs))), docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -133,3 +133,23 @@ def test_pipeline_keeps_rare_languages(spark, monkeypatch):
 def test_one_document_of_each_group_stays(spark, odd):
     kept = corpus_pipeline.distinct_documents(spark, odd, "")
     assert sorted(r.doc_id for r in kept.where("doc_id is not null").collect()) == [1, 2, 3, 4, 6, 7, 8]
+
+
+def test_stages_keep_further_columns_and_one_of_equal_rows(spark, odd):
+    names = ["mix_note", "lid_note", "_size", "_chosen", "size", "row", "others", "group"]
+    docs = odd.withColumns({name: F.concat(F.lit(name), F.col("doc_id").cast("string")) for name in names})
+    docs = docs.union(docs)
+    for _, apply in corpus_pipeline.STAGES[:-1]:
+        result = apply(spark, docs, "")
+        assert result.columns == docs.columns
+        if apply is corpus_pipeline.distinct_documents:
+            assert result.count() == result.select("doc_id").distinct().count()
+        assert all(r[name] == (None if r.doc_id is None else f"{name}{r.doc_id}") for r in result.collect() for name in names)
+        docs = result
+
+
+def test_rows_of_one_id_are_judged_alone(spark):
+    long = [" ".join(f"{w}{i}" for i in range(30)) for w in "abc"]
+    rows = [(1, long[0]), (2, long[0]), (2, long[1]), (None, long[1]), (None, long[2]), (None, long[2])]
+    kept = corpus_pipeline.distinct_documents(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, long[2]), (1, long[0]), (2, long[1])]
