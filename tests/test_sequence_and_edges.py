@@ -45,6 +45,30 @@ def test_positions_are_dense_per_entity(spark, sf0001):
     assert check.where((F.col("n") != F.col("m")) | (F.col("n") != F.col("d"))).count() == 0
 
 
+def test_thousands_of_games_of_one_team_on_one_day(spark):
+    """A catch-all team with most games on two days gets what one window over all its games gives."""
+    games = spark.range(6000).select(
+        F.lpad(F.col("id").cast("string"), 10, "0").alias("GAME_ID"), F.when(F.col("id") % 50 == 0, F.col("id") % 7).otherwise(9).alias("TEAM_ID"),
+        F.date_add(F.lit(dt.date(2022, 10, 1)), F.when(F.col("id") % 40 == 0, (F.col("id") % 30).cast("int")).otherwise((F.col("id") % 2).cast("int") * 3)).alias("GAME_DATE"),
+        F.lit("ABC").alias("TEAM_ABBREVIATION"), F.pmod(F.hash("id"), F.lit(60)).cast("long").alias("PTS"), F.lit(1.0).alias("PLUS_MINUS"),
+        (F.col("id") % 3 == 0).cast("int").alias("WIN"), F.lit(1).alias("HOME"),
+    ).repartition(5)
+    form = features.team_form(games, chunk_rows=700)
+    w = Window.partitionBy("TEAM_ID").orderBy("GAME_DATE", "GAME_ID")
+    plain = games.select("GAME_ID", F.avg("PTS").over(w.rowsBetween(-20, -1)).alias("L20_PTS"), F.avg("WIN").over(w.rowsBetween(-3, -1)).alias("L3_WIN_PCT"))
+    cols = ["GAME_ID", "L20_PTS", "L3_WIN_PCT"]
+    key = lambda r: r[0]
+    found = sorted((tuple(r) for r in form.select(*cols).collect()), key=key)
+    assert found == sorted((tuple(r) for r in plain.collect()), key=key)
+
+
+def test_numbers_follow_the_order(spark):
+    rows = [(i * 7 % 101, "x" if i % 3 else None) for i in range(101)]
+    found = sequence.numbered(spark.createDataFrame(rows, "k int, v string").repartition(4), ["k"]).collect()
+    assert sorted((r["_pos"], r.k) for r in found) == [(i + 1, i) for i in range(101)]
+    assert sequence.numbered(spark.createDataFrame([], "k int"), ["k"]).count() == 0
+
+
 def test_chunk_must_exceed_frame(spark):
     df = spark.createDataFrame([(1, 1)], "e int, _pos long")
     with pytest.raises(ValueError):

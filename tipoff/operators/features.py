@@ -22,10 +22,14 @@ from pyspark.sql import functions as F
 from tipoff import config
 from tipoff.functions.columns import back_to_back, opponent_points, rest_days
 from tipoff.operators import sequence as seq
+from tipoff.session import stage
 
 TEAM = "TEAM_ID"
 DAY = "GAME_DATE"
 
+# Columns of the clean log that form is computed from or that go with it.
+FORM_INPUT = ["GAME_ID", TEAM, DAY, "TEAM_ABBREVIATION", "PTS", "PLUS_MINUS", "WIN", "HOME"]
+
 
 def form_columns(windows: Sequence[int]) -> list[str]:
     cols = []
@@ -46,7 +50,7 @@ def team_form(clean: DataFrame, windows: Sequence[int] = config.DEFAULT_WINDOWS,
     two means, never the mean of PLUS_MINUS.
     """
     windows = [int(w) for w in windows]
-    base = clean.withColumn("OPP_PTS", opponent_points())
+    base = clean.select(*FORM_INPUT).withColumn("OPP_PTS", opponent_points())
     w = seq.chunk_window(TEAM)
     exprs = {}
     for n in windows:
@@ -70,11 +74,13 @@ def opponent_strength(form: DataFrame, strength_window: int = 10) -> DataFrame:
     are the same exchange by game id, which Spark reuses.
     """
     margin = f"L{strength_window}_MARGIN"
-    opp = form.select(
-        F.col("GAME_ID"), F.col(TEAM).alias("OPP_TEAM_ID"), F.col(margin).alias(f"OPP_{margin}")
-    )
-    paired = form.join(opp, "GAME_ID", "inner").where(F.col(TEAM) != F.col("OPP_TEAM_ID"))
-    return paired.withColumn("SCHEDULE_STRENGTH", F.col(f"OPP_{margin}"))
+    return with_opponent(form, [margin]).withColumn("SCHEDULE_STRENGTH", F.col(f"OPP_{margin}"))
+
+
+def with_opponent(rows: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """Pair each team-game with every other team of the same game id, adding OPP_TEAM_ID and the other side's ``columns``."""
+    opp = rows.select("GAME_ID", *[F.col(c).alias(f"OPP_{c}") for c in (TEAM, *columns)])
+    return rows.join(opp, "GAME_ID", "inner").where(F.col(TEAM) != F.col("OPP_TEAM_ID"))
 
 
 def rest_features(paired: DataFrame, default_rest: int = config.DEFAULT_REST_DAYS,
@@ -94,8 +100,8 @@ def rest_features(paired: DataFrame, default_rest: int = config.DEFAULT_REST_DAY
 
     Everything comes from per-day totals: with P the previous row's position,
     GAMES_LAST_7D is P minus the number of the team's rows dated on or before
-    d - 7, a running count over days. So the only per-team window runs over at
-    most one row per calendar day, and the row-level window is per (team, day).
+    d - 7, a running count over days. So the only window runs over at most one
+    row of a team per calendar day.
     """
     daily = seq.day_totals(paired, TEAM, DAY)
     by_day = Window.partitionBy(TEAM).orderBy(F.unix_date(F.col(DAY)))
@@ -105,8 +111,8 @@ def rest_features(paired: DataFrame, default_rest: int = config.DEFAULT_REST_DAY
         .withColumn("_prev_day", F.lag(DAY).over(by_day))
         .withColumn("_prev_upto_cut", F.lag("_upto_cut").over(by_day))
     )
-    rows = seq.with_position(paired, TEAM, DAY, ["GAME_ID", "OPP_TEAM_ID"], daily)
-    later_in_day = F.col(seq.IN_DAY) > 1
+    rows = seq.with_position(paired, TEAM, DAY, ["GAME_ID", "OPP_TEAM_ID"]).join(daily, [TEAM, DAY])
+    later_in_day = F.col(seq.POS) > F.col(seq.ROWS_BEFORE_DAY) + 1
     prev_pos = F.col(seq.POS) - 1
     out = (
         rows.withColumn("PREV_GAME_DATE", F.when(later_in_day, F.col(DAY)).otherwise(F.col("_prev_day")))
@@ -120,8 +126,7 @@ def rest_features(paired: DataFrame, default_rest: int = config.DEFAULT_REST_DAY
             .cast("int"),
         )
     )
-    helpers = [seq.DAY_ROWS, seq.ROWS_BEFORE_DAY, seq.IN_DAY, seq.POS,
-               "_upto_cut", "_prev_day", "_prev_upto_cut"]
+    helpers = [seq.DAY_ROWS, seq.ROWS_BEFORE_DAY, seq.POS, "_upto_cut", "_prev_day", "_prev_upto_cut"]
     return out.drop(*helpers)
 
 
@@ -134,11 +139,14 @@ TEAM_FEATURE_COLUMNS = [
 def team_features(clean: DataFrame, windows: Sequence[int] = config.DEFAULT_WINDOWS,
                   chunk_rows: int = seq.DEFAULT_CHUNK_ROWS) -> DataFrame:
     """All pre-game features of each team-game that has an opponent, ready for pairing."""
-    form = team_form(clean, windows, chunk_rows)
-    paired = opponent_strength(form, strength_window=_strength_window(windows))
-    rested = rest_features(paired)
-    side = config.side_features(windows)
-    return rested.select(*TEAM_FEATURE_COLUMNS, *side)
+    return features_from_form(team_form(clean, windows, chunk_rows), windows)
+
+
+def features_from_form(form: DataFrame, windows: Sequence[int] = config.DEFAULT_WINDOWS) -> DataFrame:
+    """Add opponent strength and rest to each team-game's form, which is written first as both sides of a game read it."""
+    form = stage(form, form.sparkSession, "form")
+    paired = stage(opponent_strength(form, _strength_window(windows)), form.sparkSession, "paired")
+    return rest_features(paired).select(*TEAM_FEATURE_COLUMNS, *config.side_features(windows))
 
 
 def _strength_window(windows: Sequence[int]) -> int:

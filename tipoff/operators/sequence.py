@@ -5,11 +5,10 @@ obvious plan, ``Window.partitionBy(team).orderBy(date)``, sends every row of a
 team to one task. That breaks on a catch-all opponent that may hold a third of
 all rows. This module gives the same answers with bounded tasks:
 
-1. **Position.** Rows are counted per (entity, day), a partial aggregate that
-   combines map-side. A running sum over each entity's days (at most one row
-   per calendar day, however many games) gives the number of earlier rows, and
-   a row number within (entity, day) finishes the position. The only
-   per-entity window runs over day totals.
+1. **Position.** Rows are range-partitioned in the wanted order and numbered
+   within each range. A table with one row per range says how many rows come
+   before it. Ranges follow the data, so thousands of rows of one entity on one
+   day are spread like any others. An entity's own numbering starts at its first row.
 2. **Chunks.** Positions are cut into fixed-size chunks. The last ``lookback``
    rows of each chunk are copied into the next chunk, flagged as look-back
    rows, so a trailing frame of up to ``lookback`` rows sees exactly the rows
@@ -27,6 +26,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tipoff.session import stage
+
 # Rows per chunk of one entity's sequence. Large enough that ordinary teams
 # never split, small enough that one task sorts it comfortably.
 DEFAULT_CHUNK_ROWS = 250_000
@@ -34,7 +35,9 @@ DEFAULT_CHUNK_ROWS = 250_000
 POS = "_pos"
 DAY_ROWS = "_day_rows"
 ROWS_BEFORE_DAY = "_rows_before_day"
-IN_DAY = "_in_day"
+
+# Bits of a generated row id that count the rows of a partition; those above name the partition.
+ROW_BITS = 33
 
 
 def day_totals(df: DataFrame, entity: str, day: str) -> DataFrame:
@@ -45,20 +48,27 @@ def day_totals(df: DataFrame, entity: str, day: str) -> DataFrame:
     return daily.withColumn(ROWS_BEFORE_DAY, F.coalesce(earlier, F.lit(0)).cast("long"))
 
 
-def with_position(df: DataFrame, entity: str, day: str, tiebreak: Sequence[str],
-                  daily: DataFrame | None = None) -> DataFrame:
-    """Add ``_pos``: 1-based position of the row in its entity's (day, *tiebreak) order.
+def numbered(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``_pos``: 1-based position of each row in the order of the given columns.
 
-    ``daily`` may carry more per-day columns computed from ``day_totals``; they
-    are joined onto the rows along with the counts.
+    The rows are written once in their ranges, as the numbers hold only for one way of cutting them.
     """
-    if daily is None:
-        daily = day_totals(df, entity, day)
-    joined = df.join(daily, [entity, day], "inner")
-    w = Window.partitionBy(entity, day).orderBy(*tiebreak)
-    return joined.withColumn(IN_DAY, F.row_number().over(w)).withColumn(
-        POS, (F.col(ROWS_BEFORE_DAY) + F.col(IN_DAY)).cast("long")
-    )
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    rows = stage(ranged.withColumn("_id", F.monotonically_increasing_id()), df.sparkSession, "numbered")
+    rows = rows.withColumn("_range", F.shiftright("_id", ROW_BITS))
+    # One row for each range.
+    sizes = rows.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    starts = sizes.select("_range", F.coalesce(before, F.lit(0)).alias("_before"))
+    place = F.col("_before") + F.col("_id").bitwiseAND((1 << ROW_BITS) - 1) + 1
+    return rows.join(F.broadcast(starts), "_range").withColumn(POS, place).drop("_id", "_range", "_before")
+
+
+def with_position(df: DataFrame, entity: str, day: str, tiebreak: Sequence[str]) -> DataFrame:
+    """Add ``_pos``: 1-based position of the row in its entity's (day, *tiebreak) order."""
+    rows = numbered(df, [entity, day, *tiebreak])
+    starts = rows.groupBy(entity).agg((F.min(POS) - 1).alias("_start"))
+    return rows.join(starts, entity).withColumn(POS, F.col(POS) - F.col("_start")).drop("_start")
 
 
 def chunked(df: DataFrame, lookback: int, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
@@ -91,5 +101,4 @@ def trailing_columns(df: DataFrame, entity: str, day: str, tiebreak: Sequence[st
     """
     staged = chunked(with_position(df, entity, day, tiebreak), lookback, chunk_rows)
     staged = staged.select("*", *[expr.alias(name) for name, expr in columns.items()])
-    helpers = [DAY_ROWS, ROWS_BEFORE_DAY, IN_DAY, POS, "_chunk", "_lookback"]
-    return staged.where(~F.col("_lookback")).drop(*helpers)
+    return staged.where(~F.col("_lookback")).drop(POS, "_chunk", "_lookback")

@@ -6,13 +6,14 @@ returns a DataFrame; nothing is collected to the driver.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tipoff import config
-from tipoff.operators import cleaning
+from tipoff.operators import cleaning, sequence
 from tipoff.session import job_dir
 from tipoff.sources import extracts, tables
 from tipoff.sources.csv_text import read_csv_by_name, write_csv
@@ -69,6 +70,12 @@ def clean_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_log(union_seasons(spark, data_dir))
 
 
+def clean_with(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    """The clean log with a further column of the extract row that each of its rows comes from."""
+    rows = cleaning.with_flags(completed_games(spark, data_dir))
+    return cleaning.project_available(rows, (*config.CLEAN_COLUMNS, column))
+
+
 def lost_team_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Team-games lost because their first copy had no result while a later copy did."""
     return cleaning.lost_team_games(union_seasons(spark, data_dir))
@@ -96,9 +103,19 @@ def log_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile(dedup_team_games(spark, data_dir))
 
 
-def write_clean_log(clean: DataFrame, out_dir: str) -> None:
-    """Write the clean log as Parquet, replacing what was in ``out_dir``."""
-    clean.write.mode("overwrite").parquet(out_dir)
+def save_clean_log(stacked: DataFrame, out_dir: str) -> dict[str, int | dt.date | None]:
+    """Write the clean log of stacked extracts as Parquet, replacing what was in ``out_dir``, and return its profile.
+
+    Rows before cleaning are counted as they pass by on the way to the table; all else is read from it.
+    """
+    passed = Observation("clean log")
+    dedup = cleaning.first_copies(stacked).observe(passed, F.count(F.lit(1)).alias("ROWS_BEFORE"))
+    cleaning.project_available(cleaning.with_flags(cleaning.completed_games(dedup))).write.mode("overwrite").parquet(out_dir)
+    figures = stacked.sparkSession.read.parquet(out_dir).agg(
+        F.count(F.lit(1)).alias("ROWS_AFTER"), F.min("GAME_DATE").alias("FIRST_DATE"), F.max("GAME_DATE").alias("LAST_DATE"),
+        F.count_distinct("GAME_ID").alias("GAMES"),
+    ).first()
+    return passed.get | figures.asDict()
 
 
 def clean_game_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -108,13 +125,8 @@ def clean_game_log(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     Reading the written table back cuts the lineage for later stages.
     """
     out_dir = out_dir or job_dir(spark, "clean_game_log")
-    dedup = dedup_team_games(spark, data_dir)
-    clean = cleaning.project_available(cleaning.with_flags(cleaning.completed_games(dedup)))
-    write_clean_log(clean, out_dir)
-    written = spark.read.parquet(out_dir)
-    report = profile(dedup).first()
-    log.info("clean game log at %s: %s", out_dir, report.asDict() if report else None)
-    return written
+    log.info("clean game log at %s: %s", out_dir, save_clean_log(union_seasons(spark, data_dir), out_dir))
+    return spark.read.parquet(out_dir)
 
 
 def write_clean_log_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -135,19 +147,12 @@ CLEAN_TYPES = {
 def chronological_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean log rows numbered 1.. by (GAME_DATE, GAME_ID, TEAM_ID).
 
-    The numbering is global, so it is built from per-day counts: a running
-    total over days (one row per date) plus a row number within each date. No
-    single task ever holds the whole log.
+    The numbering is global, so rows are numbered within ranges of that order; no
+    single task ever holds the whole log, or all games of a date.
     """
-    from pyspark.sql import Window
     clean = clean_frame(spark, data_dir).select("GAME_ID", "TEAM_ID", "GAME_DATE")
-    daily = clean.groupBy("GAME_DATE").agg(F.count(F.lit(1)).alias("_n"))
-    before = F.sum("_n").over(Window.orderBy("GAME_DATE").rowsBetween(Window.unboundedPreceding, -1))
-    daily = daily.withColumn("_before", F.coalesce(before, F.lit(0)))
-    within = F.row_number().over(Window.partitionBy("GAME_DATE").orderBy("GAME_ID", "TEAM_ID"))
-    return clean.join(daily, "GAME_DATE").select(
-        (F.col("_before") + within).cast("long").alias("ROW_NUM"), "GAME_ID", "TEAM_ID", "GAME_DATE"
-    )
+    rows = sequence.numbered(clean, ["GAME_DATE", "GAME_ID", "TEAM_ID"])
+    return rows.select(F.col(sequence.POS).alias("ROW_NUM"), "GAME_ID", "TEAM_ID", "GAME_DATE")
 
 
 def earliest_games(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:

@@ -5,30 +5,24 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tipoff import config
 from tipoff.operators import features as feat
 from tipoff.operators import matchups as mu
-from tipoff.plans.collect import clean_frame
+from tipoff.operators.known import form_as_known
+from tipoff.operators.ratings import game_margins, power_ratings
+from tipoff.plans.collect import clean_frame, clean_with
 from tipoff.session import job_dir, stage
 
 log = logging.getLogger(__name__)
 
 KEY3 = ["GAME_ID", "TEAM_ID", "OPP_TEAM_ID"]
 
-# Each stage below reads its input twice (per-day totals joined back to the
-# rows, or a self-join by game), so the input is written as a table first:
-# the second read prunes to a few columns instead of recomputing the stage.
-
-
-def staged_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stage(clean_frame(spark, data_dir), spark, "clean")
-
 
 def _form(spark, data_dir, windows=config.DEFAULT_WINDOWS):
-    return feat.team_form(staged_clean(spark, data_dir), windows)
+    return feat.team_form(clean_frame(spark, data_dir), windows)
 
 
 def opponent_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +79,9 @@ def opponent_strength(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _rested(spark, data_dir):
-    return feat.rest_features(stage(_paired(spark, data_dir), spark, "paired"))
+    """Rest of each team-game that has an opponent; needs no form."""
+    games = stage(clean_frame(spark, data_dir).select("GAME_ID", "TEAM_ID", "GAME_DATE"), spark, "games")
+    return feat.rest_features(stage(feat.with_opponent(games), spark, "paired"))
 
 
 def previous_game_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,8 +102,7 @@ def games_last_7d(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pre-game features of each team-game that has an opponent."""
-    side = config.side_features(config.DEFAULT_WINDOWS)
-    return _rested(spark, data_dir).select(*feat.TEAM_FEATURE_COLUMNS, *side)
+    return feat.team_features(clean_frame(spark, data_dir))
 
 
 def matchup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,27 +115,38 @@ def matchups_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return mu.complete_matchups(matchup_rows(spark, data_dir))
 
 
+def save_matchups(clean: DataFrame, out_dir: str) -> dict[str, int]:
+    """Build the matchups of a clean log, write the complete ones and return how many pairs were built and kept."""
+    passed = Observation("matchups")
+    pairs = mu.matchup_rows(stage(feat.team_features(clean), clean.sparkSession, "team_features"))
+    counts = [F.count(F.lit(1)).alias("PAIRED"), F.count_if(mu.null_count(pairs.columns) == 0).alias("COMPLETE")]
+    mu.complete_matchups(pairs.observe(passed, *counts)).write.mode("overwrite").parquet(out_dir)
+    return passed.get
+
+
 def build_matchups(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build, write and return the model-ready matchup table, reporting pairs built and kept.
+    """Build, write and return the model-ready matchup table, reporting pairs built and kept."""
+    out_dir = out_dir or job_dir(spark, "matchups")
+    log.info("matchups at %s: %s", out_dir, save_matchups(clean_frame(spark, data_dir), out_dir))
+    return spark.read.parquet(out_dir)
+
+
+def matchups_as_known(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build, write and return matchups whose form uses only results fetched before each game day.
 
-    The pairs are written once; the kept rows and the counts are then read from
-    the written table, so the feature plan runs a single time.
+    A result that arrives late is passed over until then, so it can't leak into training rows of
+    games played before. Rest and game counts use all games, as their dates are known ahead.
     """
-    out_dir = out_dir or job_dir(spark, "matchups")
-    pairs = matchup_rows(spark, data_dir)
-    pairs_dir = f"{out_dir}/pairs"
-    pairs.write.mode("overwrite").parquet(pairs_dir)
-    written_pairs = spark.read.parquet(pairs_dir)
-    kept = mu.complete_matchups(written_pairs)
-    table_dir = f"{out_dir}/matchups"
-    kept.write.mode("overwrite").parquet(table_dir)
-    table = spark.read.parquet(table_dir)
-    counts = written_pairs.agg(
-        F.count(F.lit(1)).alias("built"),
-        F.count(F.when(mu.null_count(written_pairs.columns) == 0, F.lit(1))).alias("kept"),
-    ).first()
-    log.info("matchups at %s: %s", table_dir, counts.asDict() if counts else None)
-    return table
+    out_dir = out_dir or job_dir(spark, "matchups_as_known")
+    form = form_as_known(clean_with(spark, data_dir, "FETCHED_AT"))
+    sides = stage(feat.features_from_form(form), spark, "team_features")
+    mu.complete_matchups(mu.matchup_rows(sides)).write.mode("overwrite").parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
+def team_power_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating of each team in each season: its mean margin, adjusted for how strong its opponents were."""
+    return power_ratings(game_margins(clean_with(spark, data_dir, "SEASON")))
 
 
 def incomplete_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,10 +166,10 @@ def latest_matchups(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame
 def feature_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model features found in the matchup columns, with their 1-based position.
 
-    The columns come from analysing the lazy matchup plan, so no feature stage
-    runs and no table is written just to learn their names.
+    The columns come from building matchups of no games, as their names don't depend on the rows.
     """
-    cols = mu.complete_matchups(mu.matchup_rows(feat.team_features(clean_frame(spark, data_dir)))).columns
+    no_games = clean_frame(spark, data_dir).where("false")
+    cols = mu.complete_matchups(mu.matchup_rows(feat.team_features(no_games))).columns
     names = [c for c in cols if c.startswith(("HOME_", "AWAY_")) and c not in ("HOME_TEAM", "AWAY_TEAM", "HOME_WIN")]
     rows = [(i + 1, n) for i, n in enumerate(names)]
     return spark.createDataFrame(rows, "POSITION int, FEATURE string")

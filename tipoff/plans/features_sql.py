@@ -102,6 +102,26 @@ BUILD_MATCHUPS_SQL = f"""
 SELECT * FROM ({MATCHUP_ROWS_SQL}) WHERE {' AND '.join(f'{c} IS NOT NULL' for c in _MATCHUP_COLUMNS)}
 """
 
+# Form over the last games that were fetched before the day of the row, by comparing all games of a team.
+_KNOWN_FORM_SQL = f"""
+WITH c AS (
+  SELECT l.*, PTS - PLUS_MINUS AS OPP_PTS, FETCHED_AT
+  FROM ({CLEAN_GAME_LOG_SQL}) l JOIN (SELECT GAME_ID, TEAM_ID, FETCHED_AT FROM ({DEDUP_TEAM_GAMES_SQL})) USING (GAME_ID, TEAM_ID)
+),
+e AS (
+  SELECT r.GAME_ID, r.TEAM_ID, e.PTS, e.OPP_PTS, e.WIN,
+         row_number() OVER (PARTITION BY r.GAME_ID, r.TEAM_ID ORDER BY e.GAME_DATE DESC, e.GAME_ID DESC) AS back
+  FROM c r JOIN c e ON e.TEAM_ID = r.TEAM_ID AND e.FETCHED_AT < r.GAME_DATE
+       AND (e.GAME_DATE < r.GAME_DATE OR e.GAME_DATE = r.GAME_DATE AND e.GAME_ID < r.GAME_ID)
+)
+SELECT c.GAME_ID, c.TEAM_ID, c.GAME_DATE, c.TEAM_ABBREVIATION, c.WIN, c.HOME, c.OPP_PTS,
+       {', '.join(f"avg(e.PTS) FILTER (back <= {w}) AS L{w}_PTS, avg(e.OPP_PTS) FILTER (back <= {w}) AS L{w}_OPP_PTS, avg(e.PTS) FILTER (back <= {w}) - avg(e.OPP_PTS) FILTER (back <= {w}) AS L{w}_MARGIN, avg(e.WIN) FILTER (back <= {w}) AS L{w}_WIN_PCT" for w in config.DEFAULT_WINDOWS)}
+FROM c LEFT JOIN e ON e.GAME_ID = c.GAME_ID AND e.TEAM_ID = c.TEAM_ID
+GROUP BY ALL
+"""
+
+MATCHUPS_AS_KNOWN_SQL = BUILD_MATCHUPS_SQL.replace(TEAM_FORM_SQL, _KNOWN_FORM_SQL)
+
 INCOMPLETE_MATCHUPS_SQL = f"""
 SELECT * FROM (
   SELECT *, CAST({' + '.join(f'CAST({c} IS NULL AS INTEGER)' for c in _MATCHUP_COLUMNS)} AS INTEGER) AS N_NULL

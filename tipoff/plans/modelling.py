@@ -64,15 +64,21 @@ def fitted(spark: SparkSession, data_dir: str, cut: str = config.DEFAULT_CUT,
     key = (spark.sparkContext.applicationId, data_dir, _stamp(spark, data_dir), cut, labels, settings)
     model = _models.get(key)
     if model is None:
-        train, _ = split(matchup_table(spark, data_dir), cut)
-        if labels == "shuffled":
-            train = permutation.permute_column(train, ROW_KEY, "HOME_WIN", "SHUFFLED_WIN", settings.seed)
-            train = train.drop("HOME_WIN").withColumnRenamed("SHUFFLED_WIN", "HOME_WIN")
-        model = winmodel.fit(train, FEATURES, "HOME_WIN", settings)
+        model = fit_before(matchup_table(spark, data_dir), cut, labels, settings)
         _models[key] = model
     return model
 
 
+def fit_before(matchups: DataFrame, cut: str = config.DEFAULT_CUT, labels: str = "real",
+               settings: TreeSettings = TreeSettings()) -> PipelineModel:
+    """Fit on the games before ``cut``, with their own labels or with these 'shuffled' among them."""
+    train, _ = split(matchups, cut)
+    if labels == "shuffled":
+        train = permutation.permute_column(train, ROW_KEY, "HOME_WIN", "SHUFFLED_WIN", settings.seed)
+        train = train.drop("HOME_WIN").withColumnRenamed("SHUFFLED_WIN", "HOME_WIN")
+    return winmodel.fit(train, FEATURES, "HOME_WIN", settings)
+
+
 def side_by_side(*frames: DataFrame) -> DataFrame:
     """Put single-row results next to each other (an equi-join on a constant key)."""
     out = frames[0].withColumn("_one", F.lit(0))
@@ -92,23 +98,25 @@ def test_metrics(scored: DataFrame, y: str = "HOME_WIN", p: str = "P") -> DataFr
     )
 
 
+def training_report(matchups: DataFrame, model: PipelineModel, cut: str = config.DEFAULT_CUT) -> DataFrame:
+    """One row: how many games the model was fitted on, and its hold-out figures."""
+    train, test = split(matchups, cut)
+    n_train = train.agg(F.count(F.lit(1)).alias("N_TRAIN"))
+    return side_by_side(n_train, test_metrics(winmodel.score(model, test))).select(
+        "N_TRAIN", "N_TEST", "ACCURACY", "LOG_LOSS", "AUC", "HOME_BASELINE", "LIFT_POINTS"
+    )
+
+
 def train_win_model(spark: SparkSession, data_dir: str, cut: str = config.DEFAULT_CUT,
-                    model_dir: str | None = None) -> DataFrame:
+                    model_dir: str | None = None, settings: TreeSettings = TreeSettings()) -> DataFrame:
     """Fit on games before the cut, save the model, log the top features and report hold-out figures."""
-    matchups = matchup_table(spark, data_dir)
-    train, test = split(matchups, cut)
-    model = fitted(spark, data_dir, cut)
+    model = fitted(spark, data_dir, cut, settings=settings)
     model_dir = model_dir or job_dir(spark, "win_model")
     winmodel.save(model, model_dir)
     ranked = winmodel.top(winmodel.importances(spark, model, FEATURES))
     log.info("model saved to %s; top features: %s", model_dir,
              [(r.FEATURE, round(r.IMPORTANCE, 4)) for r in ranked.collect()])
-    scored = winmodel.score(model, test)
-    figures = test_metrics(scored)
-    n_train = train.agg(F.count(F.lit(1)).alias("N_TRAIN"))
-    return side_by_side(n_train, figures).select(
-        "N_TRAIN", "N_TEST", "ACCURACY", "LOG_LOSS", "AUC", "HOME_BASELINE", "LIFT_POINTS"
-    )
+    return training_report(matchup_table(spark, data_dir), model, cut)
 
 
 def fit_win_model(spark: SparkSession, data_dir: str, cut: str = config.DEFAULT_CUT) -> DataFrame:
@@ -163,40 +171,44 @@ def fit_concurrently(spark: SparkSession, data_dir: str, cut: str = config.DEFAU
         list(pool.map(lambda kind: fitted(spark, data_dir, cut, kind, settings), labels))
 
 
-def _holdout_accuracy(spark, data_dir, cut, labels) -> DataFrame:
-    _, test = split(matchup_table(spark, data_dir), cut)
-    scored = winmodel.score(fitted(spark, data_dir, cut, labels), test)
-    return metrics.accuracy(scored, "HOME_WIN", "P").select("ACCURACY")
+def _accuracy(model: PipelineModel, test: DataFrame, name: str, value: str) -> DataFrame:
+    return metrics.accuracy(winmodel.score(model, test), "HOME_WIN", "P").select(F.lit(value).alias(name), "ACCURACY")
 
 
-def shuffled_label_control(spark: SparkSession, data_dir: str, cut: str = config.DEFAULT_CUT) -> DataFrame:
+def shuffled_label_control(spark: SparkSession, data_dir: str, cut: str = config.DEFAULT_CUT,
+                           settings: TreeSettings = TreeSettings()) -> DataFrame:
     """Hold-out accuracy of the model fitted on real labels and of one fitted on shuffled labels."""
-    fit_concurrently(spark, data_dir, cut)
-    real = _holdout_accuracy(spark, data_dir, cut, "real").select(F.lit("real").alias("LABELS"), "ACCURACY")
-    fake = _holdout_accuracy(spark, data_dir, cut, "shuffled").select(F.lit("shuffled").alias("LABELS"), "ACCURACY")
+    fit_concurrently(spark, data_dir, cut, settings=settings)
+    _, test = split(matchup_table(spark, data_dir), cut)
+    real, fake = (_accuracy(fitted(spark, data_dir, cut, kind, settings), test, "LABELS", kind) for kind in ("real", "shuffled"))
     return real.unionByName(fake)
 
 
-def validate_win_model(spark: SparkSession, data_dir: str, cut: str = config.DEFAULT_CUT) -> DataFrame:
+def validation_checks(matchups: DataFrame, real: PipelineModel, fake: PipelineModel, cut: str = config.DEFAULT_CUT) -> DataFrame:
+    """Hold-out accuracy of two models, fitted on real and on shuffled labels, and of two simple rules."""
+    _, test = split(matchups, cut)
+    better = F.col("HOME_L10_MARGIN") > F.col("AWAY_L10_MARGIN")
+    rules = test.agg(
+        F.avg(F.col("HOME_WIN").cast("double")).alias("always_home"),
+        F.avg((better.cast("int") == F.col("HOME_WIN")).cast("double")).alias("better_l10"),
+    )
+    rule_rows = rules.unpivot([], ["always_home", "better_l10"], "CHECK", "ACCURACY")
+    models = _accuracy(real, test, "CHECK", "real_labels").unionByName(_accuracy(fake, test, "CHECK", "shuffled_labels"))
+    return models.unionByName(rule_rows)
+
+
+def validate_win_model(spark: SparkSession, data_dir: str, cut: str = config.DEFAULT_CUT,
+                       settings: TreeSettings = TreeSettings()) -> DataFrame:
     """The model against a shuffled-label control and two simple rules on the hold-out games.
 
     The calibration table of the real-label model is logged alongside.
     """
-    fit_concurrently(spark, data_dir, cut)
-    _, test = split(matchup_table(spark, data_dir), cut)
-    real = _holdout_accuracy(spark, data_dir, cut, "real").select(F.lit("real_labels").alias("CHECK"), "ACCURACY")
-    fake = _holdout_accuracy(spark, data_dir, cut, "shuffled").select(F.lit("shuffled_labels").alias("CHECK"), "ACCURACY")
-    rules = test.agg(
-        F.avg(F.col("HOME_WIN").cast("double")).alias("always_home"),
-        F.avg(((F.col("HOME_L10_MARGIN") > F.col("AWAY_L10_MARGIN")).cast("int") == F.col("HOME_WIN")).cast("double")).alias("better_l10"),
-    )
-    rule_rows = rules.select(F.explode(F.array(
-        F.struct(F.lit("always_home").alias("CHECK"), F.col("always_home").alias("ACCURACY")),
-        F.struct(F.lit("better_l10").alias("CHECK"), F.col("better_l10").alias("ACCURACY")),
-    )).alias("_r")).select("_r.CHECK", "_r.ACCURACY")
-    table = model_calibration(spark, data_dir, cut).orderBy("BIN").collect()
+    fit_concurrently(spark, data_dir, cut, settings=settings)
+    real, fake = (fitted(spark, data_dir, cut, kind, settings) for kind in ("real", "shuffled"))
+    matchups = matchup_table(spark, data_dir)
+    table = metrics.calibration(winmodel.score(real, split(matchups, cut)[1]), "HOME_WIN", "P").orderBy("BIN").collect()
     log.info("calibration of the real-label model: %s", [tuple(r) for r in table])
-    return real.unionByName(fake).unionByName(rule_rows)
+    return validation_checks(matchups, real, fake, cut)
 
 
 def save_and_reload_model(spark: SparkSession, data_dir: str, cut: str = config.DEFAULT_CUT,
