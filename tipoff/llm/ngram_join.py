@@ -37,8 +37,8 @@ WORTH = 0.05
 #: Bits in the table of shingles that occur in two sets or more, and in that of frequent ones. A chance
 #: hit costs a needless look, never a link.
 SHARED_BITS, FREQUENT_BITS = 27, 24
-#: Shingles that one task counts.
-COUNTED = 4_000_000
+#: Shingles that one task counts, and those that a task holds before it sends them there.
+COUNTED, SENT = 4_000_000, 250_000
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
@@ -92,7 +92,7 @@ def count_shingles(docs: DataFrame, text: str, total: int) -> tuple[np.ndarray,
         for _, own in _new_sets(batches):
             held.append(own)
             size += len(own)
-            if size >= COUNTED:
+            if size >= SENT:
                 yield packed()
                 held, size = [], 0
         yield packed()
