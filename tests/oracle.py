@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("game_log", "scoreboard", "forecasts", "teams", "seasons")
+TABLES = ("game_log", "scoreboard", "line_scores", "forecasts", "teams", "seasons")
 
 
 def data_root() -> str:

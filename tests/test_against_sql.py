@@ -47,6 +47,8 @@ CASES = [
     (quality.abbreviation_history, quality_sql.ABBREVIATION_HISTORY_SQL),
     (quality.unplayed_scheduled_games, quality_sql.UNPLAYED_SCHEDULED_GAMES_SQL),
     (quality.unscheduled_results, quality_sql.UNSCHEDULED_RESULTS_SQL),
+    (quality.reconcile_results, quality_sql.RECONCILE_RESULTS_SQL),
+    (quality.incomplete_copy_status, quality_sql.INCOMPLETE_COPY_STATUS_SQL),
     (forecasting.forecast_scores, forecasting_sql.FORECAST_SCORES_SQL),
     (forecasting.forecast_accuracy, forecasting_sql.FORECAST_ACCURACY_SQL),
     (forecasting.forecast_log_loss, forecasting_sql.FORECAST_LOG_LOSS_SQL),
@@ -75,6 +77,7 @@ DIRTY = [
     (collect.log_profile, collect_sql.LOG_PROFILE_SQL),
     (quality.inconsistent_games, quality_sql.INCONSISTENT_GAMES_SQL),
     (quality.unplayed_scheduled_games, quality_sql.UNPLAYED_SCHEDULED_GAMES_SQL),
+    (quality.incomplete_copy_status, quality_sql.INCOMPLETE_COPY_STATUS_SQL),
 ]
 
 

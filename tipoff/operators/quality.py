@@ -42,6 +42,52 @@ def inconsistent_games(clean: DataFrame) -> DataFrame:
     return per_game.select("GAME_ID", F.explode(F.filter(reasons, lambda r: r.isNotNull())).alias("REASON"))
 
 
+def final_scores(boards: DataFrame) -> DataFrame:
+    """(GAME_ID, TEAM_ID, BOARD_PTS, BOARD_WIN) from the boards' rows of finished main-league games.
+
+    The score fetched last counts, as first ones may be corrected; of scores fetched together, the
+    larger one. BOARD_WIN is null unless the game has exactly two teams, and 0 for both when they are level.
+    """
+    final = boards.where((F.col("LEAGUE_ID") == config.MAIN_LEAGUE) & (F.col("GAME_STATUS_TEXT") == "Final")).dropna(subset=["TEAM_ID", "PTS"])
+    last = final.groupBy("GAME_ID", "TEAM_ID").agg(F.max(F.struct("FETCHED_AT", "PTS")).alias("last")).select("GAME_ID", "TEAM_ID", F.col("last.PTS").alias("BOARD_PTS"))
+    game = Window.partitionBy("GAME_ID")
+    best, worst = F.max("BOARD_PTS").over(game), F.min("BOARD_PTS").over(game)
+    won = (F.col("BOARD_PTS") == best) & (best > worst)
+    return last.withColumn("BOARD_WIN", F.when(F.count("*").over(game) == 2, won.cast("int")))
+
+
+def reconcile(clean: DataFrame, boards: DataFrame) -> DataFrame:
+    """Every team-game of the clean log or the day boards, with the first FINDING that applies.
+
+    In this order: missing_in_log, missing_on_board, result_differs, points_differ, agree.
+    """
+    ours = clean.select("GAME_ID", "TEAM_ID", "WIN", F.col("PTS").alias("LOG_PTS"), F.lit(True).alias("_log"))
+    both = ours.join(final_scores(boards).withColumn("_board", F.lit(True)), ["GAME_ID", "TEAM_ID"], "full")
+    finding = (
+        F.when(F.col("_log").isNull(), "missing_in_log")
+        .when(F.col("_board").isNull(), "missing_on_board")
+        .when(F.col("BOARD_WIN") != F.col("WIN"), "result_differs")
+        .when(F.col("LOG_PTS").isNull() | (F.col("LOG_PTS") != F.col("BOARD_PTS")), "points_differ")
+        .otherwise("agree")
+    )
+    return both.select("GAME_ID", "TEAM_ID", "WIN", "BOARD_WIN", "LOG_PTS", "BOARD_PTS", finding.alias("FINDING"))
+
+
+def incomplete_copies(stacked: DataFrame, boards: DataFrame) -> DataFrame:
+    """Extract rows without a result, with what the day board showed when they were fetched.
+
+    BOARD_STATUS is that of the last board fetched by then, of several the text that sorts last;
+    null if there was none. HAS_FINAL says whether any board, of any time, has a final score. A team-game is on a few boards only.
+    """
+    key = ["SEASON", "SRC_ROW", "GAME_ID", "TEAM_ID", "FETCHED_AT"]
+    rows = stacked.where(F.col("WL").isNull()).select(*key).distinct()
+    shown = boards.select("GAME_ID", "TEAM_ID", F.col("FETCHED_AT").alias("_at"), F.col("GAME_STATUS_TEXT").alias("_status"))
+    seen = F.max(F.when(F.col("_at") <= F.col("FETCHED_AT"), F.struct("_at", "_status")))
+    return rows.join(shown, ["GAME_ID", "TEAM_ID"], "left").groupBy(*key).agg(
+        seen.getField("_status").alias("BOARD_STATUS"), (F.count_if(F.col("_status") == "Final") > 0).alias("HAS_FINAL")
+    )
+
+
 def unpaired_games(clean: DataFrame) -> DataFrame:
     """Games that cannot form one home-away pair: not exactly two rows, or not exactly one home row."""
     per_game = clean.groupBy("GAME_ID").agg(

@@ -22,6 +22,16 @@ def inconsistent_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.inconsistent_games(clean_frame(spark, data_dir))
 
 
+def reconcile_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every result of the clean log held against the final scores on the day boards."""
+    return quality.reconcile(clean_frame(spark, data_dir), tables.line_scores(spark, data_dir))
+
+
+def incomplete_copy_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why extract rows came without a result: what the day boards showed when they were fetched."""
+    return quality.incomplete_copies(union_seasons(spark, data_dir), tables.line_scores(spark, data_dir))
+
+
 def unpaired_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.unpaired_games(clean_frame(spark, data_dir))
 

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the quality and summary jobs."""
 
-from tipoff.plans.collect_sql import CLEAN_GAME_LOG_SQL, DEDUP_TEAM_GAMES_SQL
+from tipoff.plans.collect_sql import CLEAN_GAME_LOG_SQL, DEDUP_TEAM_GAMES_SQL, UNION_SEASONS_SQL
 
 INCONSISTENT_GAMES_SQL = f"""
 WITH c AS (SELECT * FROM ({CLEAN_GAME_LOG_SQL})),
@@ -62,3 +62,29 @@ SELECT d.GAME_ID, max(d.HOME_TEAM_ID) AS HOME_TEAM_ID, max(d.VISITOR_TEAM_ID) AS
 FROM d JOIN last ON d.GAME_ID = last.GAME_ID AND d.FETCHED_AT = last.t
 GROUP BY d.GAME_ID
 """
+
+RECONCILE_RESULTS_SQL = f"""
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY GAME_ID, TEAM_ID ORDER BY FETCHED_AT DESC, PTS DESC) AS rn FROM line_scores
+  WHERE LEAGUE_ID = '00' AND GAME_STATUS_TEXT = 'Final' AND TEAM_ID IS NOT NULL AND PTS IS NOT NULL
+),
+final AS (SELECT GAME_ID, TEAM_ID, PTS FROM ranked WHERE rn = 1),
+board AS (
+  SELECT f.*, CASE WHEN (SELECT count(*) FROM final o WHERE o.GAME_ID = f.GAME_ID) = 2
+              THEN (SELECT CAST(f.PTS > o.PTS AS INTEGER) FROM final o WHERE o.GAME_ID = f.GAME_ID AND o.TEAM_ID <> f.TEAM_ID LIMIT 1) END AS BOARD_WIN
+  FROM final f
+)
+SELECT GAME_ID, TEAM_ID, l.WIN, BOARD_WIN, l.PTS AS LOG_PTS, b.PTS AS BOARD_PTS,
+       CASE WHEN l.WIN IS NULL THEN 'missing_in_log' WHEN b.PTS IS NULL THEN 'missing_on_board'
+            WHEN BOARD_WIN <> l.WIN THEN 'result_differs' WHEN l.PTS IS NULL OR l.PTS <> b.PTS THEN 'points_differ' ELSE 'agree' END AS FINDING
+FROM ({CLEAN_GAME_LOG_SQL}) l FULL JOIN board b USING (GAME_ID, TEAM_ID)
+"""
+
+INCOMPLETE_COPY_STATUS_SQL = f"""
+WITH r AS (SELECT DISTINCT SEASON, SRC_ROW, GAME_ID, TEAM_ID, FETCHED_AT FROM ({UNION_SEASONS_SQL}) WHERE WL IS NULL)
+SELECT r.*,
+       (SELECT GAME_STATUS_TEXT FROM line_scores s WHERE s.GAME_ID = r.GAME_ID AND s.TEAM_ID = r.TEAM_ID AND s.FETCHED_AT <= r.FETCHED_AT
+        ORDER BY s.FETCHED_AT DESC, GAME_STATUS_TEXT DESC LIMIT 1) AS BOARD_STATUS,
+       EXISTS (SELECT 1 FROM line_scores s WHERE s.GAME_ID = r.GAME_ID AND s.TEAM_ID = r.TEAM_ID AND GAME_STATUS_TEXT = 'Final') AS HAS_FINAL
+FROM r
+"""

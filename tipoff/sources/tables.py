@@ -1,4 +1,4 @@
-"""Readers for the stored tables: team-game extracts, scoreboard snapshots,
+"""Readers for the stored tables: team-game extracts, scoreboard snapshots, line scores,
 outside forecasts, the team directory and the season calendar.
 
 Each table is a Parquet dataset (a file or a folder of files) named after the
@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 GAME_LOG = "game_log"
 SCOREBOARD = "scoreboard"
 FORECASTS = "forecasts"
+LINE_SCORES = "line_scores"
 TEAMS = "teams"
 SEASONS = "seasons"
 
@@ -82,6 +83,10 @@ def scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, SCOREBOARD)
 
 
+def line_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, LINE_SCORES)
+
+
 def forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, FORECASTS)
 
