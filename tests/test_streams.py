@@ -2,7 +2,7 @@
 
 from builders import SIX_GAMES, extract_frame, extract_rows
 
-from tipoff.operators import cleaning
+from tipoff.operators import cleaning, features, matchups
 from tipoff.plans import modelling
 from tipoff.sources.tables import GAME_LOG_SCHEMA, read_table
 from tipoff.streaming import jobs
@@ -22,6 +22,22 @@ def test_rows_ten_years_late_reach_the_clean_log(spark, tmp_path):
     assert found.exceptAll(expected.select(*found.columns)).count() == 0
 
 
+def test_late_rows_and_restarts_leave_the_matchups_of_a_batch_job(spark, tmp_path):
+    """Each slice of rows, the last ones late, is read by a job started anew."""
+    teams = ["AAA", "BBB", "CCC", "DDD"]
+    games = [(g, f"2022-11-{1 + g:02d}", teams[g % 4], teams[(g + 1 + g % 3) % 4], 90 + g * 7 % 20, 95 + g * 3 % 11) for g in range(16)]
+    rows = extract_rows(games)
+    source, table, state = (f"file://{tmp_path}/{name}" for name in ("in", "out", "state"))
+    right = matchups.complete_matchups(matchups.matchup_rows(features.team_features(cleaning.clean_log(extract_frame(spark, rows)))))
+    for part in (rows[:8] + rows[14:20], rows[20:], rows[8:14]):
+        extract_frame(spark, part).coalesce(1).write.mode("append").parquet(source)
+        stream = jobs.read_stream(spark, source, GAME_LOG_SCHEMA)
+        jobs.start_matchup_updates(stream, table, state, right.schema).awaitTermination()
+    found = jobs.current_matchups(spark, table, right.schema)
+    assert right.count() > 10
+    assert sorted(map(str, found.collect())) == sorted(map(str, right.collect()))
+
+
 def test_changed_input_gets_a_new_stamp(spark, tmp_path):
     folder = f"file://{tmp_path}"
     extract_frame(spark, extract_rows(SIX_GAMES)).write.parquet(f"{folder}/game_log")
