@@ -27,12 +27,6 @@ LOG_COLUMNS = (
     "REB", "AST", "STL", "BLK", "TOV", "PLUS_MINUS",
 )
 
-# Box-score columns that an extract may lack; they never reach the model.
-OPTIONAL_COLUMNS = ("FG_PCT", "FG3_PCT", "FT_PCT", "REB", "AST", "STL", "BLK", "TOV")
-
-# Columns our stored extracts add to each row.
-EXTRACT_COLUMNS = ("SEASON", "LEAGUE_ID", "SRC_ROW", "FETCHED_AT")
-
 # Flags derived by cleaning.
 FLAG_COLUMNS = ("WIN", "HOME")
 

@@ -26,10 +26,3 @@ def latest_values(df: DataFrame, key: Sequence[str], order: Sequence[str],
         pick = F.max(F.struct(*[F.col(o) for o in order], F.col(v).isNotNull().alias("_has"), F.col(v).alias("_v")))
         aggs.append(pick.getField("_v").alias(v))
     return df.groupBy(*key).agg(*aggs)
-
-
-def latest_row(df: DataFrame, key: Sequence[str], order: Sequence[str],
-               values: Sequence[str]) -> DataFrame:
-    """Per key, the values of the single row with the greatest ``order`` (ties to later fields)."""
-    pick = F.max(F.struct(*[F.col(o) for o in order], *[F.col(v) for v in values])).alias("_row")
-    return df.groupBy(*key).agg(pick).select(*key, *[F.col(f"_row.{v}").alias(v) for v in values])

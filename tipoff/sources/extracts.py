@@ -33,12 +33,3 @@ def union_seasons(log: DataFrame, seasons: Sequence[str] = config.FETCH_SEASONS,
     if stacked.isEmpty():
         raise ValueError(f"no listed season of league {league} has any extract row")
     return stacked
-
-
-def season_rows(log: DataFrame, seasons: Sequence[str] = config.FETCH_SEASONS,
-                league: str = config.MAIN_LEAGUE) -> DataFrame:
-    """Row count of each listed season of a league; seasons without rows are missing here."""
-    return (
-        log.where(F.col("SEASON").isin(list(seasons)) & (F.col("LEAGUE_ID") == F.lit(league)))
-        .groupBy("SEASON").agg(F.count(F.lit(1)).alias("ROWS"))
-    )
