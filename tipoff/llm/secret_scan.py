@@ -1,8 +1,9 @@
 """Find secrets in texts: fixed patterns, and random strings told from ordinary identifiers.
 
-Two character Markov models, one of random strings and one of ordinary identifiers,
-are trained from labelled samples. A long identifier whose log-likelihood ratio
-favours the random model by a margin is reported as a secret of kind ``random``.
+Character Markov models of secrets and of ordinary identifiers are trained from
+labelled samples. As samples of secrets show only some of the alphabets that keys are drawn from, each common
+alphabet has a model of its own too, that of strings whose characters are all equally likely. An identifier whose
+log-likelihood ratio favours one of the random models over the ordinary one by a margin is reported as a secret of kind ``random``.
 """
 
 from __future__ import annotations
@@ -24,10 +25,24 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _IDENTIFIER = re.compile(r"[A-Za-z0-9+/_=-]{3,}")
 #: Identifiers long enough to be judged; shorter ones hold too little evidence.
-_LONG = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-
-#: Nats by which the random model must win.
-MARGIN = 12.0
+_LONG = re.compile(r"[A-Za-z0-9+/_=-]{12,}")
+
+_LOWER, _UPPER, _DIGITS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+#: Alphabets of random keys.
+ALPHABETS = (
+    _DIGITS + "abcdef",
+    _DIGITS + "ABCDEF",
+    _DIGITS + _LOWER,
+    _DIGITS + _UPPER,
+    _DIGITS + _LOWER + _UPPER,
+    _DIGITS + _LOWER + _UPPER + "+/_=-",
+)
+#: Nats by which a random model must win.
+MARGIN = 8.0
+#: Share of an ordinary identifier's characters that follow no habit seen in the samples.
+UNFAMILIAR = 0.3
+#: Log-probability of a character outside a key's alphabet.
+OUTSIDE = -20.0
 #: Weight of a class's single-character frequencies in its transition probabilities.
 SMOOTHING = 20.0
 _CHARS = 128
@@ -44,8 +59,17 @@ def pattern_spans(text: str) -> list[tuple[int, int, str, str]]:
     return found
 
 
+def joined(words: list[str]) -> list[str]:
+    """Identifiers as code and addresses make them: neighbouring words joined in the usual ways, some with numbers."""
+    made = []
+    for n, (a, b, c) in enumerate(zip(words, words[1:], words[2:])):
+        styles = f"{a}_{b}_{c}", f"{a}{b.title()}{c.title()}", f"{a.title()}{b.title()}{n}", f"{a}_{b}".upper(), f"{a}-{b}-{n}", f"{a}/{b}/{c.title()}", f"{a}{n % 10}_{b}"
+        made.append(styles[n % len(styles)])
+    return made
+
+
 def labelled_identifiers(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Samples (value, is_secret): what the fixed patterns find is secret, other identifiers are ordinary.
+    """Samples (value, is_secret): what the fixed patterns find is secret, other identifiers are ordinary, and so are some ``joined`` ones.
 
     A null or empty text gives none.
     """
@@ -53,14 +77,15 @@ def labelled_identifiers(docs: DataFrame, text: str = "text") -> DataFrame:
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             secret: list[str] = []
-            ordinary: set[str] = set()
+            ordinary: list[str] = []
             for value in batch.column(0).to_pylist():
                 if value:
                     spans = pattern_spans(value)
                     secret += [s[3] for s in spans]
                     for start, end, *_ in sorted(spans, reverse=True):
                         value = f"{value[:start]} {value[end:]}"
-                    ordinary.update(_IDENTIFIER.findall(value))
+                    own = sorted(set(_IDENTIFIER.findall(value)))
+                    ordinary += own + joined(own)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([*secret, *ordinary], pa.string()), pa.array([True] * len(secret) + [False] * len(ordinary))],
                 ["value", "is_secret"],
@@ -70,7 +95,7 @@ def labelled_identifiers(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def train(samples: DataFrame) -> np.ndarray:
-    """Log-likelihood ratio of each character transition, random over ordinary.
+    """Log-likelihood ratio of each character transition, random over ordinary, by random model: that of the samples, then one per alphabet.
 
     Transitions are counted where the samples lie; at most 2 x 128 x 128 sums come back.
     Samples with a null value or label are ignored. A class without samples is uniform.
@@ -93,24 +118,32 @@ def train(samples: DataFrame) -> np.ndarray:
     single = counts.sum(1) + 0.5
     single /= single.sum(1, keepdims=True)
     chance = (counts + SMOOTHING * single[:, None, :]) / (counts.sum(2, keepdims=True) + SMOOTHING)
-    return np.log(chance[1]) - np.log(chance[0])
+    chance[0] = (1 - UNFAMILIAR) * chance[0] + UNFAMILIAR / len(ALPHABETS[-1])
+    even = np.full((len(ALPHABETS), 1, _CHARS), OUTSIDE)
+    for row, alphabet in zip(even, ALPHABETS if counts[0].any() else ()):
+        row[0, [ord(c) for c in alphabet]] = -np.log(len(alphabet))
+    return np.concatenate([np.log(chance[1:]), np.broadcast_to(even, (len(ALPHABETS), _CHARS, _CHARS))]) - np.log(chance[0])
 
 
-def log_ratio(value: str, model: np.ndarray) -> float:
-    codes = np.frombuffer(value.encode("ascii"), np.uint8)
-    return float(model[codes[:-1], codes[1:]].sum())
+def log_ratios(values: list[str], model: np.ndarray) -> np.ndarray:
+    """The ratio of each value by the random model that fits it best. Values have two characters or more."""
+    codes = np.frombuffer("".join(values).encode("ascii"), np.uint8)
+    starts = np.cumsum([0, *map(len, values[:-1])])
+    steps = model[:, codes[:-1], codes[1:]]
+    steps[:, starts[1:] - 1] = 0  # from one value to the next
+    return np.add.reduceat(steps, starts, axis=1).max(0)
 
 
 def all_spans(text: str, model: np.ndarray) -> list[dict]:
-    """Pattern spans, and long identifiers outside them that look random, in order of start and kind."""
+    """Pattern spans, and long identifiers not wholly inside one that look random, in order of start and kind."""
     found = [s[:3] for s in pattern_spans(text)]
-    for m in _LONG.finditer(text):
-        if (
-            not m[0].isdigit()
-            and not any(start < m.end() and m.start() < end for start, end, _ in found)
-            and log_ratio(m[0], model) >= MARGIN
-        ):
-            found.append((m.start(), m.end(), "random"))
+    judged = [
+        m for m in _LONG.finditer(text)
+        if not m[0].isdigit() and not any(start <= m.start() and m.end() <= end for start, end, _ in found)
+    ]
+    if judged:
+        ratios = log_ratios([m[0] for m in judged], model)
+        found += [(m.start(), m.end(), "random") for m, ratio in zip(judged, ratios) if ratio >= MARGIN]
     found.sort(key=lambda s: (s[0], KINDS.index(s[2])))
     return [{"kind": kind, "start": start, "end": end} for start, end, kind in found]
 
