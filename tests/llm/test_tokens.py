@@ -105,5 +105,13 @@ def test_attention_model_learns_from_all_training_texts(spark, documents, tokeni
         assert np.allclose(getattr(used[0], name), getattr(whole, name), atol=1e-5), name
 
 
+def test_scores_do_not_depend_on_how_rows_are_stored(spark, documents, tokenizers, monkeypatch):
+    monkeypatch.setattr(lm_scores, "PART", 50_000)
+    path = os.path.join(tokenizers, jobs.SUBWORDS)
+    held_out = F.col("doc_id") % 5 == 1
+    one, other = ({r.doc_id: r.score for r in lm_scores.score(spark, docs, held_out, path).collect()} for docs in (documents.coalesce(1), documents.repartition(6)))
+    assert one.keys() == other.keys() and max(abs(one[i] - other[i]) for i in one) < 0.05
+
+
 def test_scores_of_no_rows(spark, nothing, tokenizers):
     assert lm_scores.score(spark, nothing, F.lit(False), os.path.join(tokenizers, jobs.SUBWORDS)).count() == 0

@@ -1,8 +1,8 @@
 """Score whole texts with a language model that mixes attention with word frequencies.
 
 The attention model gives each word's probability from its context. Its counts are those
-of all training texts. It takes its first steps on a sample; then every task goes on through all
-of its training texts, and the results are averaged. The other part is
+of all training texts. It takes its first steps on a sample; then it goes on through all training texts,
+dealt into parts of a fixed size, and the parts' results are averaged. The other part is
 how often the word occurs in the training texts, all of which are counted, times how much
 likelier the context makes its kind. As in the model of single words, every word has half
 a count more than seen, and all words never seen count as one. Words that a
@@ -12,8 +12,10 @@ hash, so no task gets more than its share, and are counted and mixed there.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import replace
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,8 @@ ATTENTION = 0.3
 FREQUENT = 8192
 #: Words that a task sends on together, and that one task counts.
 SENT, COUNTED = 2_000_000, 8_000_000
+#: Subwords in a part of the training texts, each of which is learned from by itself, and those worked on together.
+PART, SLICE = 4_000_000, 500_000
 #: Stands for the end of a text among word hashes.
 END = np.uint64(0)
 #: Registers for the number of distinct words, which they give within about 2 %.
@@ -44,39 +48,50 @@ def with_ends(words: Words, values: np.ndarray, end: int) -> np.ndarray:
 
 
 def encode_texts(texts: DataFrame, rank_file: Broadcast) -> DataFrame:
-    """Subwords of texts, a slice of them a row: all ids, and each text's number of them."""
+    """``key`` and subword ids of each text, the second column of ``texts``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = subwords(rank_file.value)
         kind = np.min_scalar_type(coder.end)
         for batch in batches:
-            for words in words_of(batch.column(0)):
+            for words in words_of(batch.column(1)):
                 ids, offsets, _ = coder.encode(words)
-                sizes = np.diff(offsets).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in (ids.astype(kind), sizes)], ["ids", "sizes"])
+                cuts = pa.py_buffer((offsets * kind.itemsize).astype(np.int32))
+                own = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, cuts, pa.py_buffer(ids.astype(kind))])
+                yield pa.RecordBatch.from_arrays([batch.column(0)[words.rows], own], ["key", "ids"])
+
+    return texts.mapInArrow(run, "key long, ids binary")
 
-    return texts.mapInArrow(run, "ids binary, sizes binary")
 
+def slices(texts: Iterable[bytes], end: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids of some texts after one another, and where each text's begin. Where slices end depends on the texts and their order only."""
+    kind = np.min_scalar_type(end)
 
-def encoded_slices(batches: Iterator[pa.RecordBatch], end: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Ids of each slice, and where each text's begin."""
-    for batch in batches:
-        for ids, sizes in zip(*batch.columns):
-            ids = np.frombuffer(ids.as_buffer(), np.min_scalar_type(end)).astype(np.int64)
-            yield ids, np.concatenate([[0], np.cumsum(np.frombuffer(sizes.as_buffer(), np.int32), dtype=np.int64)])
+    def joined() -> tuple[np.ndarray, np.ndarray]:
+        return np.frombuffer(b"".join(held), kind).astype(np.int64), np.cumsum([0, *map(len, held)]) // kind.itemsize
+
+    held, size = [], 0
+    for text in texts:
+        held.append(text)
+        size += len(text)
+        if size >= SLICE * kind.itemsize:
+            yield joined()
+            held, size = [], 0
+    if held:
+        yield joined()
 
 
 def tally(encoded: DataFrame, end: int, size: int, place: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-    """How often each place below ``size`` occurs in all slices; ``place`` gives those of one slice."""
+    """How often each place below ``size`` occurs in all texts; ``place`` gives those of a slice of them."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(size, np.int64)
-        for ids, offsets in encoded_slices(batches, end):
+        for ids, offsets in slices((text for batch in batches for text in batch.column(0).to_pylist()), end):
             np.add.at(totals, place(ids, offsets), 1)
         seen = np.flatnonzero(totals)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(totals[seen])], ["place", "n"])
 
-    rows = encoded.mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    rows = encoded.select("ids").mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
     found = np.zeros(size, np.int64)
     found[rows.column("place").to_numpy()] = rows.column("n").to_numpy()
     return found
@@ -90,19 +105,27 @@ def count_subwords(encoded: DataFrame, begins: np.ndarray) -> Tables:
     return tables(counts, tally(encoded, end, CLASSES * len(begins) + CLASSES**3, lambda ids, offsets: places(ids, offsets, classes)))
 
 
-def learn_from_all(encoded: DataFrame, model: AttentionModel) -> AttentionModel:
-    """``model`` after every task has gone through all of its texts; the mean of the tasks' results, by their subwords."""
+def learn_from_all(encoded: DataFrame, model: AttentionModel, parts: int) -> AttentionModel:
+    """``model`` after learning from all texts: the mean of what ``parts`` parts of them make of it, by their subwords.
+
+    Texts are dealt and ordered by hash, so the result doesn't depend on how they are stored.
+    """
     shared, end = encoded.sparkSession.sparkContext.broadcast(model), len(model.classes) - 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        steps = Steps(replace(shared.value, **{n: getattr(shared.value, n).copy() for n in LEARNED}))
-        rng, seen = np.random.default_rng(5), 0
-        for ids, offsets in encoded_slices(batches, end):
-            seen += go_through(steps, ids, offsets, rng)
-        values = np.concatenate([[1.0], *(getattr(steps.model, n).ravel() for n in LEARNED)]) * seen
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values))), pa.array(values)], ["place", "total"])
-
-    rows = encoded.mapInArrow(run, "place long, total double").groupBy("place").agg(F.sum("total").alias("total")).orderBy("place").toArrow()
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        for _, part in groupby(rows, itemgetter(0)):
+            steps = Steps(replace(shared.value, **{n: getattr(shared.value, n).copy() for n in LEARNED}))
+            rng, seen = np.random.default_rng(5), 0
+            for ids, offsets in slices(map(itemgetter(1), part), end):
+                seen += go_through(steps, ids, offsets, rng)
+            values = np.concatenate([[1.0], *(getattr(steps.model, n).ravel() for n in LEARNED)]) * seen
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values))), pa.array(values)], ["place", "total"])
+
+    place = F.xxhash64("key", "ids")
+    dealt = encoded.select(F.pmod(place, F.lit(parts)).alias("part"), place.alias("place"), "ids").repartition(parts, "part")
+    learned = dealt.sortWithinPartitions("part", "place").select("part", "ids").mapInArrow(run, "place long, total double")
+    rows = learned.groupBy("place").agg(F.sum("total").alias("total")).orderBy("place").toArrow()
     totals = rows.column("total").to_numpy()
     if not len(totals) or not totals[0]:
         return model
@@ -292,10 +315,11 @@ def score(
     docs = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(-1)).alias("key"), F.col(text).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
     with open(rank_file, "rb") as file:
         ranks = file.read()
-    sample = bounded_sample(docs.where("not held_out"), "key", sample_size).select("text").toArrow().column("text")
-    encoded = stage(encode_texts(docs.where("not held_out").select("text"), spark.sparkContext.broadcast(ranks)), spark, "lm-subwords")
-    model, frequent = fit(sample, ranks, count_subwords(encoded, subwords(ranks).begins))
-    model = learn_from_all(encoded, model)
+    sample = bounded_sample(docs.where("not held_out"), "key", sample_size).orderBy("key", "text").select("text").toArrow().column("text")
+    encoded = stage(encode_texts(docs.where("not held_out").select("key", "text"), spark.sparkContext.broadcast(ranks)), spark, "lm-subwords")
+    known = count_subwords(encoded, subwords(ranks).begins)
+    model, frequent = fit(sample, ranks, known)
+    model = learn_from_all(encoded, model, 1 + int(known.counts.sum()) // PART)
     counts, total, words, about = count_frequent(docs, frequent)
     smoothed = total + 0.5 * (about + 1)
     bits = min(15, max(1, int(words // COUNTED).bit_length()))
