@@ -77,15 +77,16 @@ def labelled_identifiers(docs: DataFrame, text: str = "text") -> DataFrame:
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             secret: list[str] = []
-            ordinary: list[str] = []
+            found: set[str] = set()
             for value in batch.column(0).to_pylist():
                 if value:
                     spans = pattern_spans(value)
                     secret += [s[3] for s in spans]
                     for start, end, *_ in sorted(spans, reverse=True):
                         value = f"{value[:start]} {value[end:]}"
-                    own = sorted(set(_IDENTIFIER.findall(value)))
-                    ordinary += own + joined(own)
+                    found.update(_IDENTIFIER.findall(value))
+            ordinary = sorted(found)
+            ordinary += joined(ordinary)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([*secret, *ordinary], pa.string()), pa.array([True] * len(secret) + [False] * len(ordinary))],
                 ["value", "is_secret"],
@@ -137,13 +138,11 @@ def log_ratios(values: list[str], model: np.ndarray) -> np.ndarray:
 def all_spans(text: str, model: np.ndarray) -> list[dict]:
     """Pattern spans, and long identifiers not wholly inside one that look random, in order of start and kind."""
     found = [s[:3] for s in pattern_spans(text)]
-    judged = [
-        m for m in _LONG.finditer(text)
-        if not m[0].isdigit() and not any(start <= m.start() and m.end() <= end for start, end, _ in found)
-    ]
+    judged = [m for m in _LONG.finditer(text) if not m[0].isdigit()]
     if judged:
         ratios = log_ratios([m[0] for m in judged], model)
-        found += [(m.start(), m.end(), "random") for m, ratio in zip(judged, ratios) if ratio >= MARGIN]
+        random = [m.span() for m, ratio in zip(judged, ratios) if ratio >= MARGIN]
+        found += [(*own, "random") for own in random if not any(start <= own[0] and own[1] <= end for start, end, _ in found)]
     found.sort(key=lambda s: (s[0], KINDS.index(s[2])))
     return [{"kind": kind, "start": start, "end": end} for start, end, kind in found]
 
