@@ -197,3 +197,13 @@ def test_twenty_second_game_drops_the_first(spark):
     by_game = {int(r.GAME_ID): r for r in form.collect()}
     assert by_game[21].L20_PTS == (200 + 19 * 100) / 20
     assert by_game[22].L20_PTS == 100
+
+
+def test_rest_is_worked_out_without_the_form(spark, monkeypatch):
+    """Rows are sorted and dealt out several times for rest, so they carry no column that it doesn't need."""
+    seen = []
+    rest = features.rest_features
+    monkeypatch.setattr(features, "rest_features", lambda paired: seen.append(paired.columns) or rest(paired))
+    clean = cleaning.clean_log(extract_frame(spark, extract_rows(SIX_GAMES)))
+    assert features.team_features(clean).count() == 12
+    assert seen == [["GAME_ID", "TEAM_ID", "GAME_DATE", "OPP_TEAM_ID", "SCHEDULE_STRENGTH"]]

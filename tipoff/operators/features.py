@@ -103,7 +103,8 @@ def rest_features(paired: DataFrame, default_rest: int = config.DEFAULT_REST_DAY
     d - 7, a running count over days. So the only window runs over at most one
     row of a team per calendar day.
     """
-    daily = seq.day_totals(paired, TEAM, DAY)
+    numbered = seq.numbered(paired, [TEAM, DAY, "GAME_ID", "OPP_TEAM_ID"])
+    daily = seq.day_totals(numbered, TEAM, DAY)
     by_day = Window.partitionBy(TEAM).orderBy(F.unix_date(F.col(DAY)))
     upto_cut = F.sum(seq.DAY_ROWS).over(by_day.rangeBetween(Window.unboundedPreceding, -fatigue_days))
     daily = (
@@ -111,9 +112,10 @@ def rest_features(paired: DataFrame, default_rest: int = config.DEFAULT_REST_DAY
         .withColumn("_prev_day", F.lag(DAY).over(by_day))
         .withColumn("_prev_upto_cut", F.lag("_upto_cut").over(by_day))
     )
-    rows = seq.with_position(paired, TEAM, DAY, ["GAME_ID", "OPP_TEAM_ID"]).join(daily, [TEAM, DAY])
-    later_in_day = F.col(seq.POS) > F.col(seq.ROWS_BEFORE_DAY) + 1
-    prev_pos = F.col(seq.POS) - 1
+    rows = numbered.join(daily, [TEAM, DAY])
+    later_in_day = F.col(seq.POS) > F.col(seq.DAY_START)
+    # Position of the team's row before, from 1.
+    prev_pos = F.col(seq.ROWS_BEFORE_DAY) + F.col(seq.POS) - F.col(seq.DAY_START)
     out = (
         rows.withColumn("PREV_GAME_DATE", F.when(later_in_day, F.col(DAY)).otherwise(F.col("_prev_day")))
         .withColumn("REST_DAYS", rest_days(DAY, "PREV_GAME_DATE", default_rest, max_rest))
@@ -126,7 +128,7 @@ def rest_features(paired: DataFrame, default_rest: int = config.DEFAULT_REST_DAY
             .cast("int"),
         )
     )
-    helpers = [seq.DAY_ROWS, seq.ROWS_BEFORE_DAY, seq.POS, "_upto_cut", "_prev_day", "_prev_upto_cut"]
+    helpers = [seq.DAY_ROWS, seq.DAY_START, seq.ROWS_BEFORE_DAY, seq.POS, "_upto_cut", "_prev_day", "_prev_upto_cut"]
     return out.drop(*helpers)
 
 
@@ -143,10 +145,18 @@ def team_features(clean: DataFrame, windows: Sequence[int] = config.DEFAULT_WIND
 
 
 def features_from_form(form: DataFrame, windows: Sequence[int] = config.DEFAULT_WINDOWS) -> DataFrame:
-    """Add opponent strength and rest to each team-game's form, which is written first as both sides of a game read it."""
-    form = stage(form, form.sparkSession, "form")
-    paired = stage(opponent_strength(form, _strength_window(windows)), form.sparkSession, "paired")
-    return rest_features(paired).select(*TEAM_FEATURE_COLUMNS, *config.side_features(windows))
+    """Add opponent strength and rest to each team-game's form, which is written first as it is read several times.
+
+    A team has one row in ``form`` for each game. Pairing and rest need few columns, so only these are sorted and
+    dealt out again and again; the form joins them in the end.
+    """
+    side = config.side_features(windows)
+    own = [c for c in side if c not in ("SCHEDULE_STRENGTH", *config.INT_FEATURES)]
+    window = _strength_window(windows)
+    form = stage(form.select("GAME_ID", TEAM, DAY, "TEAM_ABBREVIATION", "WIN", "HOME", *own), form.sparkSession, "form")
+    games = opponent_strength(form.select("GAME_ID", TEAM, DAY, f"L{window}_MARGIN"), window)
+    games = stage(games.select("GAME_ID", TEAM, DAY, "OPP_TEAM_ID", "SCHEDULE_STRENGTH"), form.sparkSession, "paired")
+    return rest_features(games).drop(DAY).join(form, ["GAME_ID", TEAM]).select(*TEAM_FEATURE_COLUMNS, *side)
 
 
 def _strength_window(windows: Sequence[int]) -> int:

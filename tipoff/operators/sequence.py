@@ -8,15 +8,14 @@ all rows. This module gives the same answers with bounded tasks:
 1. **Position.** Rows are range-partitioned in the wanted order and numbered
    within each range. A table with one row per range says how many rows come
    before it. Ranges follow the data, so thousands of rows of one entity on one
-   day are spread like any others. An entity's own numbering starts at its first row.
+   day are spread like any others. An entity's rows follow one another.
 2. **Chunks.** Positions are cut into fixed-size chunks. The last ``lookback``
    rows of each chunk are copied into the next chunk, flagged as look-back
    rows, so a trailing frame of up to ``lookback`` rows sees exactly the rows
    it would see in one long partition. Windows run per (entity, chunk) and the
    copies are dropped afterwards.
 
-An entity with fewer rows than a chunk stays in one partition, exactly as the
-plain window would have it.
+Where an entity's own numbering is wanted, it starts at the entity's first row.
 """
 
 from __future__ import annotations
@@ -34,15 +33,16 @@ DEFAULT_CHUNK_ROWS = 250_000
 
 POS = "_pos"
 DAY_ROWS = "_day_rows"
+DAY_START = "_day_start"
 ROWS_BEFORE_DAY = "_rows_before_day"
 
 # Bits of a generated row id that count the rows of a partition; those above name the partition.
 ROW_BITS = 33
 
 
-def day_totals(df: DataFrame, entity: str, day: str) -> DataFrame:
-    """Rows per (entity, day) and the number of the entity's rows on earlier days."""
-    daily = df.groupBy(entity, day).agg(F.count(F.lit(1)).alias(DAY_ROWS))
+def day_totals(rows: DataFrame, entity: str, day: str) -> DataFrame:
+    """Rows per (entity, day), the first ``_pos`` among them and the number of the entity's rows on earlier days."""
+    daily = rows.groupBy(entity, day).agg(F.count(F.lit(1)).alias(DAY_ROWS), F.min(POS).alias(DAY_START))
     w = Window.partitionBy(entity).orderBy(day)
     earlier = F.sum(DAY_ROWS).over(w.rowsBetween(Window.unboundedPreceding, -1))
     return daily.withColumn(ROWS_BEFORE_DAY, F.coalesce(earlier, F.lit(0)).cast("long"))
@@ -97,8 +97,9 @@ def trailing_columns(df: DataFrame, entity: str, day: str, tiebreak: Sequence[st
     """Add columns whose expressions use frames of ``chunk_window(entity)`` reaching back
     at most ``lookback`` rows.
 
-    ``columns`` maps new names to window expressions over ``chunk_window``.
+    ``columns`` maps new names to window expressions over ``chunk_window``. Chunks are cut from the order of all
+    rows: the rows before a cut that belong to the entity after it are its latest ones.
     """
-    staged = chunked(with_position(df, entity, day, tiebreak), lookback, chunk_rows)
+    staged = chunked(numbered(df, [entity, day, *tiebreak]), lookback, chunk_rows)
     staged = staged.select("*", *[expr.alias(name) for name, expr in columns.items()])
     return staged.where(~F.col("_lookback")).drop(POS, "_chunk", "_lookback")

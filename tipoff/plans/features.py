@@ -225,19 +225,18 @@ def back_to_back_win_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_counts(spark: SparkSession, data_dir: str, cut: str = config.DEFAULT_CUT) -> DataFrame:
     """Rows left after each stage of collection, feature building and splitting.
 
-    Each stage is written once and counted from its table, so the whole
-    pipeline runs a single time; the counts are eight one-row aggregates.
+    Stages are written once, with the columns that later ones use, and counted from their
+    tables, so the whole pipeline runs a single time; the counts are eight one-row aggregates.
     """
     from tipoff.operators import cleaning
     from tipoff.plans.collect import union_seasons
 
     stacked = union_seasons(spark, data_dir)
-    dedup = stage(cleaning.first_copies(stacked), spark, "dedup")
+    used = ["GAME_ID", "TEAM_ID", "GAME_DATE", "TEAM_ABBREVIATION", "MATCHUP", "WL", "PTS", "PLUS_MINUS"]
+    dedup = stage(cleaning.first_copies(stacked).select(*used), spark, "dedup")
     clean = stage(cleaning.project_available(cleaning.with_flags(cleaning.completed_games(dedup))), spark, "clean")
-    paired = stage(feat.opponent_strength(stage(feat.team_form(clean), spark, "form")), spark, "paired")
-    side = config.side_features(config.DEFAULT_WINDOWS)
-    tf = stage(feat.rest_features(paired).select(*feat.TEAM_FEATURE_COLUMNS, *side), spark, "team_features")
-    pairs = stage(mu.matchup_rows(tf), spark, "pairs")
+    paired = feat.with_opponent(clean.select("GAME_ID", "TEAM_ID"))
+    pairs = stage(mu.matchup_rows(stage(feat.team_features(clean), spark, "team_features")), spark, "pairs")
     complete = mu.complete_matchups(pairs)
     day = F.to_date(F.lit(cut))
     parts = [
