@@ -207,3 +207,25 @@ def test_rest_is_worked_out_without_the_form(spark, monkeypatch):
     clean = cleaning.clean_log(extract_frame(spark, extract_rows(SIX_GAMES)))
     assert features.team_features(clean).count() == 12
     assert seen == [["GAME_ID", "TEAM_ID", "GAME_DATE", "OPP_TEAM_ID", "SCHEDULE_STRENGTH"]]
+
+
+def test_rest_of_large_teams_equals_that_of_small_ones(spark, sf0001):
+    """A team's rest is the same from windows over its rows as from its games per day, used for teams with very many rows."""
+    games = features.with_opponent(collect.clean_frame(spark, sf0001).select("GAME_ID", "TEAM_ID", "GAME_DATE")).cache()
+    found = [_rows(features.rest_features(games, chunk_rows=n).na.fill({"GAMES_LAST_7D": -1}).withColumn("PREV_GAME_DATE", F.coalesce("PREV_GAME_DATE", F.lit(dt.date(1900, 1, 1)))),
+                   ["TEAM_ID", "GAME_ID", "OPP_TEAM_ID", "PREV_GAME_DATE", "REST_DAYS", "BACK_TO_BACK", "GAMES_LAST_7D"]) for n in (30, 10_000_000)]
+    assert found[0] == found[1] and len(found[0]) == games.count()
+
+
+def test_features_are_dealt_out_by_game_once(spark):
+    """The wide feature rows already lie by game when the two sides are paired, so that pairing moves nothing."""
+    clean = cleaning.clean_log(extract_frame(spark, extract_rows(SIX_GAMES)))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = matchups.matchup_rows(features.team_features(clean))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    by_game = [line for line in plan.splitlines() if "Exchange hashpartitioning(GAME_ID" in line]
+    # Form and rest of the home side and of the away side.
+    assert plan.count("SortMergeJoin") == 3 and len(by_game) == 4

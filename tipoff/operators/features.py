@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tipoff import config
@@ -51,14 +51,17 @@ def team_form(clean: DataFrame, windows: Sequence[int] = config.DEFAULT_WINDOWS,
     """
     windows = [int(w) for w in windows]
     base = clean.select(*FORM_INPUT).withColumn("OPP_PTS", opponent_points())
-    w = seq.chunk_window(TEAM)
-    exprs = {}
-    for n in windows:
-        frame = w.rowsBetween(-n, -1)
-        exprs[f"L{n}_PTS"] = F.avg(F.col("PTS").cast("double")).over(frame)
-        exprs[f"L{n}_OPP_PTS"] = F.avg("OPP_PTS").over(frame)
-        exprs[f"L{n}_WIN_PCT"] = F.avg(F.col("WIN").cast("double")).over(frame)
-    out = seq.trailing_columns(base, TEAM, DAY, ["GAME_ID"], exprs, max(windows), chunk_rows)
+
+    def means(w: WindowSpec) -> dict[str, Column]:
+        exprs = {}
+        for n in windows:
+            frame = w.rowsBetween(-n, -1)
+            exprs[f"L{n}_PTS"] = F.avg(F.col("PTS").cast("double")).over(frame)
+            exprs[f"L{n}_OPP_PTS"] = F.avg("OPP_PTS").over(frame)
+            exprs[f"L{n}_WIN_PCT"] = F.avg(F.col("WIN").cast("double")).over(frame)
+        return exprs
+
+    out = seq.trailing_columns(base, TEAM, DAY, ["GAME_ID"], means, max(windows), chunk_rows)
     for n in windows:
         out = out.withColumn(f"L{n}_MARGIN", F.col(f"L{n}_PTS") - F.col(f"L{n}_OPP_PTS"))
     keep = ["GAME_ID", TEAM, DAY, "TEAM_ABBREVIATION", "WIN", "HOME", "OPP_PTS"] + form_columns(windows)
@@ -85,10 +88,10 @@ def with_opponent(rows: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
 
 def rest_features(paired: DataFrame, default_rest: int = config.DEFAULT_REST_DAYS,
                   max_rest: int = config.MAX_REST_DAYS,
-                  fatigue_days: int = config.FATIGUE_DAYS) -> DataFrame:
+                  fatigue_days: int = config.FATIGUE_DAYS, chunk_rows: int = seq.DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Add PREV_GAME_DATE, REST_DAYS, BACK_TO_BACK and GAMES_LAST_7D over paired rows.
 
-    Rows are ordered per team by (GAME_DATE, GAME_ID, OPP_TEAM_ID).
+    Rows are ordered per team by (GAME_DATE, GAME_ID, OPP_TEAM_ID). ``paired`` should be a written table.
 
     * PREV_GAME_DATE: date of the team's previous row (the same date for a
       second game on one day).
@@ -98,11 +101,32 @@ def rest_features(paired: DataFrame, default_rest: int = config.DEFAULT_REST_DAY
     * GAMES_LAST_7D: the team's rows dated after d - 7 and on or before d that
       come at or before the previous row, d being the previous row's date.
 
-    Everything comes from per-day totals: with P the previous row's position,
-    GAMES_LAST_7D is P minus the number of the team's rows dated on or before
-    d - 7, a running count over days. So the only window runs over at most one
-    row of a team per calendar day.
+    With P the previous row's position, GAMES_LAST_7D is P minus the number of
+    the team's rows dated on or before d - 7.
     """
+    small, large = seq.by_size(paired, TEAM, chunk_rows)
+    out = _previous_by_row(small, fatigue_days)
+    if large is not None:
+        out = out.unionByName(_previous_by_day(large, fatigue_days))
+    return (
+        out.withColumn("REST_DAYS", rest_days(DAY, "PREV_GAME_DATE", default_rest, max_rest))
+        .withColumn("BACK_TO_BACK", back_to_back("REST_DAYS"))
+        .select(*paired.columns, "PREV_GAME_DATE", "REST_DAYS", "BACK_TO_BACK", "GAMES_LAST_7D")
+    )
+
+
+def _previous_by_row(paired: DataFrame, fatigue_days: int) -> DataFrame:
+    """PREV_GAME_DATE and GAMES_LAST_7D from windows over all rows of a team."""
+    in_order = Window.partitionBy(TEAM).orderBy(DAY, "GAME_ID", "OPP_TEAM_ID")
+    rows = paired.withColumn("PREV_GAME_DATE", F.lag(DAY).over(in_order)).withColumn(seq.POS, F.row_number().over(in_order))
+    # Each earlier row is some row's previous one, so those dated on or before d - 7 are counted by that date.
+    upto_cut = Window.partitionBy(TEAM).orderBy(F.unix_date("PREV_GAME_DATE")).rangeBetween(Window.unboundedPreceding, -fatigue_days)
+    since = F.col(seq.POS) - 1 - F.count("PREV_GAME_DATE").over(upto_cut)
+    return rows.withColumn("GAMES_LAST_7D", F.when(F.col(seq.POS) == 1, F.lit(0)).otherwise(since).cast("int")).drop(seq.POS)
+
+
+def _previous_by_day(paired: DataFrame, fatigue_days: int) -> DataFrame:
+    """The same from per-day totals, so that the only window runs over at most one row of a team per calendar day."""
     numbered = seq.numbered(paired, [TEAM, DAY, "GAME_ID", "OPP_TEAM_ID"])
     daily = seq.day_totals(numbered, TEAM, DAY)
     by_day = Window.partitionBy(TEAM).orderBy(F.unix_date(F.col(DAY)))
@@ -116,20 +140,14 @@ def rest_features(paired: DataFrame, default_rest: int = config.DEFAULT_REST_DAY
     later_in_day = F.col(seq.POS) > F.col(seq.DAY_START)
     # Position of the team's row before, from 1.
     prev_pos = F.col(seq.ROWS_BEFORE_DAY) + F.col(seq.POS) - F.col(seq.DAY_START)
-    out = (
-        rows.withColumn("PREV_GAME_DATE", F.when(later_in_day, F.col(DAY)).otherwise(F.col("_prev_day")))
-        .withColumn("REST_DAYS", rest_days(DAY, "PREV_GAME_DATE", default_rest, max_rest))
-        .withColumn("BACK_TO_BACK", back_to_back("REST_DAYS"))
-        .withColumn(
-            "GAMES_LAST_7D",
-            F.when(prev_pos == 0, F.lit(0))
-            .when(later_in_day, prev_pos - F.col("_upto_cut"))
-            .otherwise(prev_pos - F.col("_prev_upto_cut"))
-            .cast("int"),
-        )
+    out = rows.withColumn("PREV_GAME_DATE", F.when(later_in_day, F.col(DAY)).otherwise(F.col("_prev_day"))).withColumn(
+        "GAMES_LAST_7D",
+        F.when(prev_pos == 0, F.lit(0))
+        .when(later_in_day, prev_pos - F.col("_upto_cut"))
+        .otherwise(prev_pos - F.col("_prev_upto_cut"))
+        .cast("int"),
     )
-    helpers = [seq.DAY_ROWS, seq.DAY_START, seq.ROWS_BEFORE_DAY, seq.POS, "_upto_cut", "_prev_day", "_prev_upto_cut"]
-    return out.drop(*helpers)
+    return out.select(*paired.columns, "PREV_GAME_DATE", "GAMES_LAST_7D")
 
 
 TEAM_FEATURE_COLUMNS = [
@@ -148,7 +166,7 @@ def features_from_form(form: DataFrame, windows: Sequence[int] = config.DEFAULT_
     """Add opponent strength and rest to each team-game's form, which is written first as it is read several times.
 
     A team has one row in ``form`` for each game. Pairing and rest need few columns, so only these are sorted and
-    dealt out again and again; the form joins them in the end.
+    dealt out again; the form joins them in the end. The rows then lie by game, ready for ``matchup_rows``.
     """
     side = config.side_features(windows)
     own = [c for c in side if c not in ("SCHEDULE_STRENGTH", *config.INT_FEATURES)]
@@ -156,7 +174,10 @@ def features_from_form(form: DataFrame, windows: Sequence[int] = config.DEFAULT_
     form = stage(form.select("GAME_ID", TEAM, DAY, "TEAM_ABBREVIATION", "WIN", "HOME", *own), form.sparkSession, "form")
     games = opponent_strength(form.select("GAME_ID", TEAM, DAY, f"L{window}_MARGIN"), window)
     games = stage(games.select("GAME_ID", TEAM, DAY, "OPP_TEAM_ID", "SCHEDULE_STRENGTH"), form.sparkSession, "paired")
-    return rest_features(games).drop(DAY).join(form, ["GAME_ID", TEAM]).select(*TEAM_FEATURE_COLUMNS, *side)
+    rested = rest_features(games).drop(DAY).withColumnRenamed(TEAM, "_team")
+    # With the team as a second key of the join, rows would be dealt out by both, and once more to pair the sides of a game.
+    same_team = F.col(TEAM).between(F.col("_team"), F.col("_team"))
+    return rested.join(form, "GAME_ID").where(same_team).select(*TEAM_FEATURE_COLUMNS, *side)
 
 
 def _strength_window(windows: Sequence[int]) -> int:

@@ -15,14 +15,17 @@ all rows. This module gives the same answers with bounded tasks:
    it would see in one long partition. Windows run per (entity, chunk) and the
    copies are dropped afterwards.
 
+Most entities have far fewer rows than a chunk. They need none of this: one shuffle by
+entity brings their rows together, and ``by_size`` tells them from the others.
+
 Where an entity's own numbering is wanted, it starts at the entity's first row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tipoff.session import stage
@@ -87,19 +90,38 @@ def chunked(df: DataFrame, lookback: int, chunk_rows: int = DEFAULT_CHUNK_ROWS)
     )
 
 
-def chunk_window(entity: str) -> Window:
+def chunk_window(entity: str) -> WindowSpec:
     return Window.partitionBy(entity, "_chunk").orderBy(POS)
 
 
+def by_size(rows: DataFrame, entity: str, most: int = DEFAULT_CHUNK_ROWS) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of entities with up to ``most`` rows, and those of larger ones (None without any).
+
+    ``rows`` should be a written table, as it is read more than once. There is at most one large
+    entity for each ``most`` rows, so their names are a short list.
+    """
+    large = rows.groupBy(entity).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > most).where(F.col(entity).isNotNull())
+    names = [r[0] for r in large.select(entity).collect()]
+    if not names:
+        return rows, None
+    among = F.coalesce(F.col(entity).isin(names), F.lit(False))
+    return rows.where(~among), rows.where(among)
+
+
 def trailing_columns(df: DataFrame, entity: str, day: str, tiebreak: Sequence[str],
-                     columns: dict[str, Column], lookback: int,
+                     columns: Callable[[WindowSpec], dict[str, Column]], lookback: int,
                      chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
-    """Add columns whose expressions use frames of ``chunk_window(entity)`` reaching back
-    at most ``lookback`` rows.
+    """Add columns whose expressions use frames that reach back at most ``lookback`` rows of the entity.
 
-    ``columns`` maps new names to window expressions over ``chunk_window``. Chunks are cut from the order of all
-    rows: the rows before a cut that belong to the entity after it are its latest ones.
+    ``columns`` maps new names to expressions over the window that it is given. Large entities are cut into chunks
+    from the order of all their rows: the rows before a cut that belong to the entity after it are its latest ones.
     """
-    staged = chunked(numbered(df, [entity, day, *tiebreak]), lookback, chunk_rows)
-    staged = staged.select("*", *[expr.alias(name) for name, expr in columns.items()])
-    return staged.where(~F.col("_lookback")).drop(POS, "_chunk", "_lookback")
+    def added(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        return rows.select("*", *[expr.alias(name) for name, expr in columns(window).items()])
+
+    small, large = by_size(stage(df, df.sparkSession, "sequence"), entity, chunk_rows)
+    out = added(small, Window.partitionBy(entity).orderBy(day, *tiebreak))
+    if large is None:
+        return out
+    staged = added(chunked(numbered(large, [entity, day, *tiebreak]), lookback, chunk_rows), chunk_window(entity))
+    return out.unionByName(staged.where(~F.col("_lookback")).drop(POS, "_chunk", "_lookback"))

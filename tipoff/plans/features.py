@@ -107,7 +107,7 @@ def team_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matchup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Home and away feature rows paired per game, before incomplete pairs are dropped."""
-    return mu.matchup_rows(stage(team_features(spark, data_dir), spark, "team_features"))
+    return mu.matchup_rows(team_features(spark, data_dir))
 
 
 def matchups_frame(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +118,7 @@ def matchups_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 def save_matchups(clean: DataFrame, out_dir: str) -> dict[str, int]:
     """Build the matchups of a clean log, write the complete ones and return how many pairs were built and kept."""
     passed = Observation("matchups")
-    pairs = mu.matchup_rows(stage(feat.team_features(clean), clean.sparkSession, "team_features"))
+    pairs = mu.matchup_rows(feat.team_features(clean))
     counts = [F.count(F.lit(1)).alias("PAIRED"), F.count_if(mu.null_count(pairs.columns) == 0).alias("COMPLETE")]
     mu.complete_matchups(pairs.observe(passed, *counts)).write.mode("overwrite").parquet(out_dir)
     return passed.get
@@ -139,8 +139,7 @@ def matchups_as_known(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     out_dir = out_dir or job_dir(spark, "matchups_as_known")
     form = form_as_known(clean_with(spark, data_dir, "FETCHED_AT"))
-    sides = stage(feat.features_from_form(form), spark, "team_features")
-    mu.complete_matchups(mu.matchup_rows(sides)).write.mode("overwrite").parquet(out_dir)
+    mu.complete_matchups(mu.matchup_rows(feat.features_from_form(form))).write.mode("overwrite").parquet(out_dir)
     return spark.read.parquet(out_dir)
 
 
@@ -236,7 +235,7 @@ def stage_counts(spark: SparkSession, data_dir: str, cut: str = config.DEFAULT_C
     dedup = stage(cleaning.first_copies(stacked).select(*used), spark, "dedup")
     clean = stage(cleaning.project_available(cleaning.with_flags(cleaning.completed_games(dedup))), spark, "clean")
     paired = feat.with_opponent(clean.select("GAME_ID", "TEAM_ID"))
-    pairs = stage(mu.matchup_rows(stage(feat.team_features(clean), spark, "team_features")), spark, "pairs")
+    pairs = stage(mu.matchup_rows(feat.team_features(clean)), spark, "pairs")
     complete = mu.complete_matchups(pairs)
     day = F.to_date(F.lit(cut))
     parts = [
